@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from acctflow import schemas as S
 from acctflow.functions.json import DECIMAL_TEXT
 from acctflow.functions.time import DATE_PREFIX
+from acctflow.sources.topic import dedupe_messages
 
 TEXT_FIELDS = ("id", "sign", "accountNumber", "libelle")
 KNOWN_KEYS = S.OPERATION_FIELDS
@@ -50,11 +51,6 @@ def _sql_list(values) -> str:
     return ", ".join("'" + v.replace("'", "\\'") + "'" for v in values)
 
 
-def dedupe_messages(messages: DataFrame) -> DataFrame:
-    """One row per message: rows landed twice share (topic, partition, offset)."""
-    return messages.dropDuplicates(["topic", "partition", "offset"])
-
-
 def _feature_value_sql(f: str, fv: str) -> str:
     """A supplied feature: counts as long (fractions truncated), sums as double."""
     kind = _kind_sql(fv)

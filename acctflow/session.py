@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -57,3 +57,13 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     ensure_utc(spark)
     return spark
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The files go to the shared checkpoint folder, so the result survives the loss of
+    any executor; jobs use this where several branches read the same costly input.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -55,9 +55,16 @@ def sasl_options(username: str, password: str, mechanism: str = "PLAIN",
     }
 
 
-def dedupe_messages(messages: DataFrame) -> DataFrame:
-    """One row per message: rows landed twice share (topic, partition, offset)."""
-    return messages.dropDuplicates(["topic", "partition", "offset"])
+def dedupe_messages(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per message: rows landed twice share (topic, partition, offset).
+
+    The exchange is sized explicitly (``spark.sql.shuffle.partitions`` by default) rather
+    than left to adaptive coalescing: payload decoding follows in the same stage and is
+    CPU-bound, so it needs the parallelism even when the raw bytes are small.
+    """
+    n = partitions or int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["topic", "partition", "offset"]
+    return messages.repartition(n, *keys).dropDuplicates(keys)
 
 
 def read_landed_topic(spark: SparkSession, path: str) -> DataFrame:
