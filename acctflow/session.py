@@ -67,3 +67,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Settings every job expects: UTC session time, and a checkpoint folder when the
+    session has none (local runs; clusters name their shared folder themselves)."""
+    ensure_utc(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
