@@ -79,6 +79,19 @@ def raw_topic_view(messages: DataFrame) -> DataFrame:
                                "CAST(key AS STRING) AS key_text", "CAST(value AS STRING) AS value_text")
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: folders as they are, a single file as a glob.
+
+    The file source watches folders; a landed table that is one file is given as a glob
+    that matches exactly that file (its last character in brackets).
+    """
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def read_topic_stream(spark: SparkSession, source: KafkaTopic | str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic as a streaming DataFrame with the Kafka columns.
@@ -92,4 +105,4 @@ def read_topic_stream(spark: SparkSession, source: KafkaTopic | str,
     reader = spark.readStream.schema(S.TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+    return reader.parquet(stream_path(spark, source))
