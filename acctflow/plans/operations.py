@@ -19,6 +19,7 @@ from acctflow.functions.time import truncate_to_second as trunc_second
 from acctflow.operators import decode, encode, features, filters, history, reports, sketches, upsert
 from acctflow.operators.trailing import result_col, trailing_sums
 from acctflow.session import materialize
+from acctflow.sinks.bulk import write_bulk_file
 from acctflow.sources.tables import read_table
 from acctflow.sources.topic import dedupe_messages, raw_topic_view
 
@@ -315,8 +316,14 @@ def approx_heavy_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- bulk export
 
-def index_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Two bulk index actions per accepted message: plain document and enriched document."""
+def index_export(spark: SparkSession, folder: str, bulk_path: str | None = None) -> DataFrame:
+    """Two bulk index actions per accepted message: plain document and enriched document.
+
+    With ``bulk_path`` the actions are also written there as a bulk NDJSON file.
+    """
     plain = plain_projection(spark, folder)
     enriched = _enriched_rows(spark, folder).drop("timestamp")
-    return encode.bulk_actions(plain, S.PLAIN_INDEX).unionByName(encode.bulk_actions(enriched, S.ENRICHED_INDEX))
+    actions = encode.bulk_actions(plain, S.PLAIN_INDEX).unionByName(encode.bulk_actions(enriched, S.ENRICHED_INDEX))
+    if bulk_path:
+        write_bulk_file(actions, bulk_path)
+    return actions
