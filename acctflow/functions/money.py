@@ -1,9 +1,16 @@
 """Exact sums of double amounts that may be NaN or infinite.
 
-Finite amounts are summed as DECIMAL, so the order of addition cannot change the
-result, and the total is rounded to double once.  NaN and the two infinities are
-counted beside the decimal sum and turned back into the IEEE result at the end:
-a NaN term, or both infinities, give NaN; otherwise an infinity wins.
+A finite amount is taken at 10 decimal places (its decimal value, as Spark converts a
+double to DECIMAL) and written as an integer number of 1e-10 units, split into two
+longs: ``hi`` (units divided by 1e9, truncated) and ``lo`` (the remainder, same sign).
+Sums of the parts are plain long additions - fast inside window frames, and independent
+of the order of addition - and the total is rebuilt as a decimal and rounded to double
+once, by a correctly rounded text parse.  NaN and the two infinities are counted beside
+the parts and turned back into the IEEE result at the end: a NaN term, or both
+infinities, give NaN; otherwise an infinity wins.
+
+Each helper exists as Column expressions and as SQL text; wide generated plans use the
+SQL form so that they are built with few calls into the JVM.
 """
 
 from __future__ import annotations
@@ -11,56 +18,73 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SUM_TYPE = "decimal(38,10)"
-POS_INF = float("inf")
-NEG_INF = float("-inf")
+PARTS = ("hi", "lo", "nan", "pinf", "ninf")
+SCALE = 10
+SPLIT = 1000000000
+UNITS_TYPE = "decimal(38,0)"
 
 
 def is_finite(x: Column) -> Column:
-    return x.isNotNull() & ~F.isnan(x) & (x != F.lit(POS_INF)) & (x != F.lit(NEG_INF))
+    return x.isNotNull() & ~F.isnan(x) & (x != F.lit(float("inf"))) & (x != F.lit(float("-inf")))
 
 
 def amount_parts(x: Column, include: Column) -> dict[str, Column]:
-    """The four additive parts of an amount that is counted when ``include`` holds."""
+    """The five additive parts (longs) of an amount that is counted when ``include`` holds."""
     inc = F.coalesce(include, F.lit(False))
+    units = F.try_multiply(x.try_cast(f"decimal(38,{SCALE})"), F.lit(10 ** SCALE).cast(f"decimal({SCALE + 1},0)"))
+    hi = (units / F.lit(SPLIT)).try_cast("bigint")
+    lo = (units - hi.cast(UNITS_TYPE) * F.lit(SPLIT)).try_cast("bigint")
+    zero = F.lit(0).cast("long")
+    take = inc & is_finite(x)
     return {
-        "dec": F.when(inc & is_finite(x), x.try_cast(SUM_TYPE)).otherwise(F.lit(0).cast(SUM_TYPE)),
-        "nan": F.when(inc & F.isnan(x), F.lit(1)).otherwise(F.lit(0)).cast("long"),
-        "pinf": F.when(inc & (x == F.lit(POS_INF)), F.lit(1)).otherwise(F.lit(0)).cast("long"),
-        "ninf": F.when(inc & (x == F.lit(NEG_INF)), F.lit(1)).otherwise(F.lit(0)).cast("long"),
+        "hi": F.when(take, F.coalesce(hi, zero)).otherwise(zero),
+        "lo": F.when(take, F.coalesce(lo, zero)).otherwise(zero),
+        "nan": F.when(inc & F.isnan(x), 1).otherwise(0).cast("long"),
+        "pinf": F.when(inc & (x == F.lit(float("inf"))), 1).otherwise(0).cast("long"),
+        "ninf": F.when(inc & (x == F.lit(float("-inf"))), 1).otherwise(0).cast("long"),
     }
 
 
-def combine(dec: Column, nan: Column, pinf: Column, ninf: Column) -> Column:
-    """Rebuild the double total from the parts."""
+def combine(hi: Column, lo: Column, nan: Column, pinf: Column, ninf: Column) -> Column:
+    """Rebuild the double total from summed parts."""
     nan, pinf, ninf = (F.coalesce(c, F.lit(0)) for c in (nan, pinf, ninf))
+    units = (F.coalesce(hi, F.lit(0)).cast(UNITS_TYPE) * F.lit(SPLIT)
+             + F.coalesce(lo, F.lit(0)).cast(UNITS_TYPE))
+    finite = F.concat(units.cast("string"), F.lit(f"E-{SCALE}")).cast("double")
     return (F.when((nan > 0) | ((pinf > 0) & (ninf > 0)), F.lit(float("nan")))
-            .when(pinf > 0, F.lit(POS_INF))
-            .when(ninf > 0, F.lit(NEG_INF))
-            .otherwise(F.coalesce(dec, F.lit(0)).cast("double")))
+            .when(pinf > 0, F.lit(float("inf")))
+            .when(ninf > 0, F.lit(float("-inf")))
+            .otherwise(finite))
 
 
 def exact_sum(x: Column) -> Column:
     """Aggregate: exact sum of a double column with the NaN and infinity rules."""
     p = amount_parts(x, F.lit(True))
-    return combine(F.sum(p["dec"]), F.sum(p["nan"]), F.sum(p["pinf"]), F.sum(p["ninf"]))
+    return combine(*(F.sum(p[k]) for k in PARTS))
 
 
 def parts_sql(x: str, include: str) -> dict[str, str]:
-    """SQL text of amount_parts(), for plans with many generated expressions."""
+    """SQL text of :func:`amount_parts`."""
     inc = f"coalesce({include}, false)"
-    fin = f"({x} IS NOT NULL AND NOT isnan({x}) AND {x} != double('inf') AND {x} != double('-inf'))"
+    take = f"{inc} AND {x} IS NOT NULL AND NOT isnan({x}) AND {x} != double('inf') AND {x} != double('-inf')"
+    units = f"try_multiply(try_cast({x} AS DECIMAL(38,{SCALE})), CAST({10 ** SCALE} AS DECIMAL({SCALE + 1},0)))"
+    hi = f"try_cast({units} / {SPLIT} AS BIGINT)"
+    lo = f"try_cast({units} - CAST({hi} AS {UNITS_TYPE}) * {SPLIT} AS BIGINT)"
     return {
-        "dec": f"CASE WHEN {inc} AND {fin} THEN try_cast({x} AS {SUM_TYPE}) ELSE CAST(0 AS {SUM_TYPE}) END",
+        "hi": f"CASE WHEN {take} THEN coalesce({hi}, 0) ELSE CAST(0 AS BIGINT) END",
+        "lo": f"CASE WHEN {take} THEN coalesce({lo}, 0) ELSE CAST(0 AS BIGINT) END",
         "nan": f"CAST(CASE WHEN {inc} AND isnan({x}) THEN 1 ELSE 0 END AS BIGINT)",
         "pinf": f"CAST(CASE WHEN {inc} AND {x} = double('inf') THEN 1 ELSE 0 END AS BIGINT)",
         "ninf": f"CAST(CASE WHEN {inc} AND {x} = double('-inf') THEN 1 ELSE 0 END AS BIGINT)",
     }
 
 
-def combine_sql(dec: str, nan: str, pinf: str, ninf: str) -> str:
-    """SQL text of combine()."""
+def combine_sql(hi: str, lo: str, nan: str, pinf: str, ninf: str) -> str:
+    """SQL text of :func:`combine`."""
     nan, pinf, ninf = (f"coalesce({c}, 0)" for c in (nan, pinf, ninf))
+    units = (f"(CAST(coalesce({hi}, 0) AS {UNITS_TYPE}) * {SPLIT} "
+             f"+ CAST(coalesce({lo}, 0) AS {UNITS_TYPE}))")
+    finite = f"CAST(concat(CAST({units} AS STRING), 'E-{SCALE}') AS DOUBLE)"
     return (f"CASE WHEN {nan} > 0 OR ({pinf} > 0 AND {ninf} > 0) THEN double('NaN') "
             f"WHEN {pinf} > 0 THEN double('inf') WHEN {ninf} > 0 THEN double('-inf') "
-            f"ELSE CAST(coalesce({dec}, 0) AS DOUBLE) END")
+            f"ELSE {finite} END")

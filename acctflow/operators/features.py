@@ -25,7 +25,8 @@ from acctflow.functions.time import epoch_seconds, truncate_to_second
 from acctflow.operators.trailing import result_col, trailing_sums
 
 DEFAULT_CHUNK_SECONDS = 3600
-MEASURES = ("_m_cnt", "_m_deb", "_m_cred", "_m_dec", "_m_nan", "_m_pinf", "_m_ninf")
+MEASURES = ("_m_cnt", "_m_deb", "_m_cred", "_m_hi", "_m_lo", "_m_nan", "_m_pinf", "_m_ninf")
+AMOUNT_MEASURES = ("_m_hi", "_m_lo", "_m_nan", "_m_pinf", "_m_ninf")
 
 
 def is_debit(sign: Column) -> Column:
@@ -44,10 +45,7 @@ def document_measures(df_id: Column, sign: Column, montant: Column) -> dict[str,
         "_m_cnt": F.when(has_id, 1).otherwise(0).cast("long"),
         "_m_deb": F.when(has_id & is_debit(sign), 1).otherwise(0).cast("long"),
         "_m_cred": F.when(has_id & is_credit(sign), 1).otherwise(0).cast("long"),
-        "_m_dec": parts["dec"],
-        "_m_nan": parts["nan"],
-        "_m_pinf": parts["pinf"],
-        "_m_ninf": parts["ninf"],
+        **{f"_m_{k}": parts[k] for k in money.PARTS},
     }
 
 
@@ -72,9 +70,7 @@ def features_from_history(sign: str, montant: str, hist: dict[str, list[str]]) -
         out.append(f"CAST({hist['_m_cred'][i]} + CASE WHEN {cred} THEN 1 ELSE 0 END AS BIGINT)"
                    f" AS {S.credit_count_col(name)}")
     for i, name in enumerate(S.HORIZON_NAMES):
-        total = money.combine_sql(*(f"{hist[m][i]} + {own[p]}" for m, p in
-                                    (("_m_dec", "dec"), ("_m_nan", "nan"), ("_m_pinf", "pinf"),
-                                     ("_m_ninf", "ninf"))))
+        total = money.combine_sql(*(f"{hist['_m_' + p][i]} + {own[p]}" for p in money.PARTS))
         out.append(f"CASE WHEN {deb} THEN {total} ELSE 0.0D END AS {S.debit_sum_col(name)}")
     return out
 
@@ -134,14 +130,11 @@ def debit_sum_24h_all_rows(ops: DataFrame, *, key: str = "accountNumber", order:
     enrichable = ops.filter(F.col(key).isNotNull() & F.col("date").isNotNull()) \
         .withColumn("_t", epoch_seconds(F.col("date")))
     parts = money.amount_parts(F.col("montant"), is_debit(F.col("sign")))
-    measures = {"_m_dec": parts["dec"], "_m_nan": parts["nan"], "_m_pinf": parts["pinf"],
-                "_m_ninf": parts["ninf"]}
+    measures = {f"_m_{k}": parts[k] for k in money.PARTS}
     hist = trailing_sums(enrichable, key=key, time="_t", order=order, measures=measures,
                          horizons=[86400], chunk_size=chunk_size)
     own = money.amount_parts(F.col("montant"), is_debit(F.col("sign")))
-    total = money.combine(*(F.col(result_col(m, 0)) + own[p]
-                            for m, p in (("_m_dec", "dec"), ("_m_nan", "nan"), ("_m_pinf", "pinf"),
-                                         ("_m_ninf", "ninf"))))
+    total = money.combine(*(F.col(result_col(f"_m_{p}", 0)) + own[p] for p in money.PARTS))
     enriched = hist.select(*base_cols, total.alias("debitSumLast24h"))
     rest = ops.filter(F.col(key).isNull() | F.col("date").isNull()).select(
         *base_cols, F.when(F.col(key).isNull(), F.lit(0.0)).alias("debitSumLast24h"))

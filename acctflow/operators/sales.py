@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from acctflow.functions import money
 
-PARTS = ("dec", "nan", "pinf", "ninf")
+PARTS = money.PARTS
 
 
 def _category_parts(sales: DataFrame) -> DataFrame:

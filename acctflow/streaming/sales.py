@@ -71,7 +71,7 @@ def run_available(spark: SparkSession, job: SalesStream) -> None:
 def daily_table(spark: SparkSession, root: str) -> DataFrame:
     rows = spark.read.parquet(f"{root}/daily")
     latest = rows.groupBy("transactionDate").agg(
-        F.max_by(F.struct("_dec", "_nan", "_pinf", "_ninf"), "batch_id").alias("s"))
+        F.max_by(F.struct(*[f"_{k}" for k in money.PARTS]), "batch_id").alias("s"))
     return latest.select("transactionDate",
-                         money.combine(F.col("s._dec"), F.col("s._nan"), F.col("s._pinf"), F.col("s._ninf"))
+                         money.combine(*[F.col(f"s._{k}") for k in money.PARTS])
                          .alias("totalAmount"))
