@@ -189,21 +189,76 @@ def horizon_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- arrival order (the streaming semantics)
 
+# Largest number of messages enriched together; bigger topics are enriched slice by slice.
+MAX_MESSAGES_PER_SLICE = 20_000_000
+
+
+def arrival_slices(messages: DataFrame, max_messages: int) -> list[tuple[int, int]]:
+    """Contiguous ranges of arrival minutes holding at most ``max_messages`` messages each.
+
+    Planned from per-minute message counts (one small row per minute of broker time);
+    a single minute with more messages than the limit forms a slice of its own.
+    """
+    minute = F.floor(F.unix_micros("timestamp") / F.lit(60_000_000)).cast("long")
+    counts = messages.groupBy(minute.alias("m")).count().orderBy("m").collect()
+    slices, start, size = [], None, 0
+    for row in counts:
+        if start is not None and size + row["count"] > max_messages:
+            slices.append((start, prev))
+            start, size = None, 0
+        if start is None:
+            start = row["m"]
+        size += row["count"]
+        prev = row["m"]
+    if start is not None:
+        slices.append((start, prev))
+    return slices
+
+
+def enrich_in_arrival_order(history_rows: DataFrame, messages: DataFrame, *, anchor: str = "date",
+                            own_amount_sums: bool = False,
+                            max_messages: int = MAX_MESSAGES_PER_SLICE) -> DataFrame:
+    """The arrival-order features of every message, as the streaming job computes them.
+
+    Up to ``max_messages`` the messages are enriched together.  A larger topic is cut into
+    arrival slices that are enriched in order, each against the store as it stood (the
+    stored history plus the documents of earlier slices); every slice's result is
+    checkpointed, so the per-account groups of the exact sweep never exceed one slice.
+    """
+    slices = arrival_slices(messages, max_messages)
+    if len(slices) <= 1:
+        return history.history_lookup(history_rows, messages, anchor=anchor, own_amount_sums=own_amount_sums)
+    base_store = history.store_from_history(history.prepare_history(history_rows))
+    minute = F.floor(F.unix_micros("timestamp") / F.lit(60_000_000)).cast("long")
+    done: list[DataFrame] = []
+    for lo, hi in slices:
+        part = messages.filter(minute.between(lo, hi))
+        store = base_store
+        for earlier in done:
+            store = store.unionByName(history.store_from_messages(earlier))
+        done.append(materialize(history.history_lookup(None, part, anchor=anchor, own_amount_sums=own_amount_sums,
+                                                       store=store, prune=True)))
+    result = done[0]
+    for d in done[1:]:
+        result = result.unionByName(d)
+    return result
+
+
 def history_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    out = history.history_lookup(op_history(spark, folder), accepted(spark, folder, once=True))
+    out = enrich_in_arrival_order(op_history(spark, folder), accepted(spark, folder, once=True))
     return out.select("partition", "offset", "id", "accountNumber", *S.FEATURE_COLS)
 
 
 def reference_mode_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Features as the original job computed them: anchored at the arrival clock, and
     debit sums equal to the row's own amount."""
-    out = history.history_lookup(op_history(spark, folder), accepted(spark, folder, once=True), anchor="clock",
-                                 own_amount_sums=True)
+    out = enrich_in_arrival_order(op_history(spark, folder), accepted(spark, folder, once=True), anchor="clock",
+                                  own_amount_sums=True)
     return out.select("partition", "offset", "id", "accountNumber", *S.FEATURE_COLS)
 
 
 def _enriched_rows(spark: SparkSession, folder: str) -> DataFrame:
-    out = history.history_lookup(op_history(spark, folder), accepted(spark, folder, once=True))
+    out = enrich_in_arrival_order(op_history(spark, folder), accepted(spark, folder, once=True))
     return out.select("partition", "offset", "timestamp", "id", "montant", "sign", "accountNumber", "libelle",
                       "date", *S.FEATURE_COLS, "fraude")
 

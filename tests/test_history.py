@@ -118,3 +118,14 @@ def test_matches_brute_force_replay(spark, data_dir):
             got_sum = r[S.debit_sum_col(name)]
             assert (math.isnan(total) and math.isnan(got_sum)) or math.isclose(got_sum, total, rel_tol=1e-12), \
                 (key, name)
+
+
+def test_sliced_enrichment_equals_single_pass(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    hist, msgs = ops.op_history(spark, folder), ops.accepted(spark, folder, once=True)
+    cols = ["partition", "offset", *S.FEATURE_COLS]
+    whole = ops.enrich_in_arrival_order(hist, msgs).select(*cols).toPandas()
+    sliced = ops.enrich_in_arrival_order(hist, msgs, max_messages=300).select(*cols).toPandas()
+    assert len(ops.arrival_slices(msgs, 300)) > 2
+    from acctflow.testing import compare_frames
+    assert compare_frames(sliced, whole) == []
