@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from acctflow import schemas as S
 from acctflow.functions import money
 from acctflow.functions.time import epoch_seconds, truncate_to_second
-from acctflow.operators.trailing import result_col, trailing_sums
+from acctflow.operators.trailing import MIN_HOT_ROWS, result_col, trailing_sums
 
 DEFAULT_CHUNK_SECONDS = 3600
 MEASURES = ("_m_cnt", "_m_deb", "_m_cred", "_m_dec", "_m_nan", "_m_pinf", "_m_ninf")
@@ -90,7 +90,7 @@ def null_features() -> list[str]:
 
 
 def enrich_in_event_order(ops: DataFrame, *, key: str = "accountNumber", order: str = "seq",
-                          chunk_size: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                          chunk_size: int = DEFAULT_CHUNK_SECONDS, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Attach the 36 features to every operation (one row out per row in).
 
     ``ops`` has the operation fields (``id, montant, sign, accountNumber, libelle, date``)
@@ -103,7 +103,7 @@ def enrich_in_event_order(ops: DataFrame, *, key: str = "accountNumber", order:
         .withColumn("_t", epoch_seconds(F.col("date")))
     hist = trailing_sums(enrichable, key=key, time="_t", order=order,
                          measures=document_measures(F.col("id"), F.col("sign"), F.col("montant")),
-                         horizons=S.HORIZON_SECONDS, chunk_size=chunk_size)
+                         horizons=S.HORIZON_SECONDS, chunk_size=chunk_size, min_hot_rows=min_hot_rows)
     sums = {m: [result_col(m, i) for i in range(len(S.HORIZONS))] for m in MEASURES}
     enriched = hist.selectExpr(*[f"`{c}`" for c in base_cols],
                                *features_from_history("sign", "montant", sums))
