@@ -124,3 +124,12 @@ RETAIL_ROLLUP_SQL = (
     f"CAST(NULL AS INTEGER) AS year, totalAmount FROM ({SALES_PER_CATEGORY_SQL}) UNION ALL "
     f"SELECT 'day', transactionDate, NULL, NULL, NULL, totalAmount FROM ({SALES_PER_DAY_SQL}) UNION ALL "
     f"SELECT 'month', NULL, NULL, month, year, totalAmount FROM ({SALES_PER_MONTH_SQL})")
+
+# Per horizon: operations with prior activity, and the mean trailing operation count.
+HORIZON_ACTIVITY_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS horizon, CAST({sec} AS BIGINT) AS seconds, "
+    f"count(*) FILTER (WHERE {S.total_count_col(name)} - k > 0) AS rows_with_history, "
+    f"avg({S.total_count_col(name)}) AS mean_total "
+    f"FROM (SELECT *, CAST(coalesce(sign IN ('DEBIT', 'CREDIT'), false) AS INTEGER) AS k "
+    f"FROM ({ENRICH_OPERATIONS_SQL}) WHERE accountNumber IS NOT NULL AND date IS NOT NULL)"
+    for name, sec in S.HORIZONS)

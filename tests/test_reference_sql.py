@@ -17,6 +17,7 @@ CASES = [
     (ops.debit_sum_own_amount, ref.DEBIT_SUM_OWN_AMOUNT_SQL),
     (ops.enrich_operations, ref.ENRICH_OPERATIONS_SQL),
     (ops.enrichment_fallback, ref.ENRICHMENT_FALLBACK_SQL),
+    (ops.horizon_activity_profile, ref.HORIZON_ACTIVITY_PROFILE_SQL),
     (retail.sales_per_category, ref.SALES_PER_CATEGORY_SQL),
     (retail.sales_per_day, ref.SALES_PER_DAY_SQL),
     (retail.sales_per_month, ref.SALES_PER_MONTH_SQL),
