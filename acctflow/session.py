@@ -65,7 +65,10 @@ def materialize(df: DataFrame) -> DataFrame:
     The files go to the shared checkpoint folder, so the result survives the loss of
     any executor; jobs use this where several branches read the same costly input.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
 
 
