@@ -51,13 +51,17 @@ def _sql_list(values) -> str:
     return ", ".join("'" + v.replace("'", "\\'") + "'" for v in values)
 
 
-def _feature_value_sql(f: str, fv: str) -> str:
-    """A supplied feature: counts as long (fractions truncated), sums as double."""
-    kind = _kind_sql(fv)
+def _feature_value_sql(f: str, fv: str, typ: str) -> str:
+    """A supplied feature: counts as long (fractions truncated), sums as double.
+
+    ``typ`` is the column holding ``schema_of_variant`` of the value, computed once.
+    """
+    integer = f"{typ} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
+    fraction = f"({typ} LIKE 'DECIMAL%' OR {typ} IN ('DOUBLE', 'FLOAT'))"
     if f in S.COUNT_FEATURES:
-        return (f"CASE WHEN {kind} = 'integer' THEN try_variant_get({fv}, '$', 'bigint') "
-                f"WHEN {kind} = 'fraction' THEN CAST(try_variant_get({fv}, '$', 'double') AS BIGINT) END")
-    return f"CASE WHEN {kind} IN ('integer', 'fraction') THEN try_variant_get({fv}, '$', 'double') END"
+        return (f"CASE WHEN {integer} THEN try_variant_get({fv}, '$', 'bigint') "
+                f"WHEN {fraction} THEN CAST(try_variant_get({fv}, '$', 'double') AS BIGINT) END")
+    return f"CASE WHEN {integer} OR {fraction} THEN try_variant_get({fv}, '$', 'double') END"
 
 
 def parse_operation_messages(messages: DataFrame) -> DataFrame:
@@ -145,9 +149,11 @@ def parse_operation_messages(messages: DataFrame) -> DataFrame:
 def supplied_features(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus the 36 features as the payload supplied them (null when absent)."""
     fv = [f"variant_get(payload, '$.{f}') AS `_f_{f}`" for f in S.FEATURE_COLS]
+    types = [f"schema_of_variant(`_f_{f}`) AS `_t_{f}`" for f in S.FEATURE_COLS]
     return (parsed.selectExpr(*[f"`{c}`" for c in keep], *fv)
+            .selectExpr("*", *types)
             .selectExpr(*[f"`{c}`" for c in keep],
-                        *[f"{_feature_value_sql(f, f'`_f_{f}`')} AS {f}" for f in S.FEATURE_COLS]))
+                        *[f"{_feature_value_sql(f, f'`_f_{f}`', f'`_t_{f}`')} AS {f}" for f in S.FEATURE_COLS]))
 
 
 def accepted_operations(parsed: DataFrame) -> DataFrame:
