@@ -69,3 +69,27 @@ def test_case(decoded, i):
 
 def test_invalid_utf8_is_malformed(decoded):
     assert decoded[len(CASES)]["reason"] == "malformed"
+
+
+def test_supplied_features_in_plain_documents(spark):
+    from acctflow.operators import encode
+    # Payloads made up for the test.
+    payloads = [
+        '{"id":"s1","montant":1,"sign":"DEBIT","accountNumber":"A","date":"2024-07-01T12:00:00.5",'
+        '"operationCountLast24h":3,"debitCountLast1h":2.7,"debitSumLast24h":120.5}',
+        '{"id":"s2","montant":1,"sign":"DEBIT","accountNumber":"A","date":"2024-07-01T12:00:00",'
+        '"operationCountLast24h":null}',
+    ]
+    rows = [(bytearray(p.encode()), "t", 0, i, dt.datetime(2024, 7, 1), 0) for i, p in enumerate(payloads)]
+    msgs = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long, timestamp timestamp, "
+                                       "timestampType int").withColumn("key", F.lit(None).cast("binary"))
+    parsed = decode.accepted_operations(decode.parse_operation_messages(msgs))
+    supplied = decode.supplied_features(parsed, ["partition", "offset", "id", "montant", "sign", "accountNumber",
+                                                 "libelle", "date", "fraude"])
+    docs = {r["id"]: r for r in encode.plain_projection(supplied).collect()}
+    assert docs["s1"]["operationCountLast24h"] == 3
+    assert docs["s1"]["debitCountLast1h"] == 2
+    assert docs["s1"]["debitSumLast24h"] == 120.5
+    assert docs["s1"]["date"] == dt.datetime(2024, 7, 1, 12, 0, 0)
+    assert docs["s2"]["operationCountLast24h"] == 0
+    assert docs["s2"]["debitSumLast1Min"] == 0.0
