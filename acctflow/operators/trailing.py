@@ -44,6 +44,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acctflow.session import materialize
+
 KIND = "_tw_kind"
 CHUNK = "_tw_chunk"
 TAL = "_tw_time"
@@ -117,8 +119,9 @@ def trailing_sums(rows: DataFrame, *, key: str, time: str, order: str,
     flagged = rows.select("*", F.coalesce(member, F.lit(False)).alias("_tw_member"),
                           F.coalesce(query, F.lit(False)).alias("_tw_query"),
                           *[expr.alias(f"_tw_raw_{n}") for n, expr in measures.items()])
-    # The hot set is bounded by construction (see hot_keys), so broadcasting it is safe.
-    hot = F.broadcast(hot_keys(rows.select(key), key, min_rows=min_hot_rows))
+    # The hot set is bounded by construction (see hot_keys), so broadcasting it is safe; it
+    # is computed once and shared by the branches below instead of being re-derived in each.
+    hot = F.broadcast(materialize(hot_keys(rows.select(key), key, min_rows=min_hot_rows)))
     flagged = flagged.join(hot, key, "left")
     base = flagged.selectExpr(
         *[q(c) for c in rows.columns], "_tw_member", "_tw_query", "coalesce(_tw_hot, false) AS _tw_hot",
