@@ -18,7 +18,8 @@ from acctflow.llm.common import stored
 STATES = 8
 ITERATIONS = 3
 
-#: The most frequent words; their counts are sent to every task.  Rarer ones are joined.
+#: At most so many of the most frequent words have their counts sent to every task.  Rarer ones
+#: are joined.
 FREQUENT = 150_000
 #: Of these, so many are symbols of their own that states emit; all other words are emitted
 #: through a class that goes by their last letters.
@@ -87,7 +88,15 @@ class Vocabulary:
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     total = counts.agg(F.count("*"), F.coalesce(F.sum("_n"), F.lit(0))).first()
-    top = counts.orderBy(F.desc("_n"), "_word").limit(FREQUENT).toPandas()
+    # Eighths of powers of two: a few hundred steps tell from which count on words are frequent.
+    step = F.floor(8 * F.log2("_n"))
+    frequent, least = 0, 1 << 30
+    for at, more in sorted(counts.groupBy(step).count().collect(), reverse=True):
+        frequent += more
+        if frequent > FREQUENT:
+            break
+        least = at
+    top = counts.where(step >= least).toPandas().sort_values(["_n", "_word"], ascending=[False, True])
     words = [bytes(w) for w in top["_word"]]
     count, classes = top["_n"].to_numpy(dtype=np.int64), top["_class"].to_numpy(dtype=np.int64)
     by_class = counts.groupBy("_class").agg(F.count("*").alias("words"), F.sum("_n").alias("n")).toPandas()
@@ -120,7 +129,7 @@ def encode(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
         vocab = shared.value
         base, find = vocab.base(vocab.count), vocab.index.get
         within = np.where(vocab.symbol < SYMBOLS, 0.0, vocab.within(np.maximum(vocab.symbol - SYMBOLS, 0), vocab.count))
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
             out = []
             for *row, text in zip(*[batch.column(i).to_pylist() for i in range(3)], batch.column(3)):
                 words = tokens_of(text.as_py())
@@ -133,8 +142,7 @@ def encode(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
                 known = at[at >= 0]
                 listed = [{"word": w, "class": classes[w], "n": n} for w, n in rare.items()]
                 out.append((*row, len(words), len(known), base[known].sum(), within[known].sum(), symbols.astype("<u2").tobytes(), listed))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, field.type) for c, field in zip(zip(*out), kind)], schema=kind)
+            yield pa.RecordBatch.from_arrays([pa.array(c, field.type) for c, field in zip(zip(*out), kind)], schema=kind)
 
     return rows.mapInArrow(run, ENCODED)
 
