@@ -1,68 +1,9 @@
-"""Typed access to JSON payloads through Spark's VARIANT type.
-
-Payloads are parsed once with ``try_parse_json``; each field is then classified by
-its JSON kind so that validation can tell a quoted number from a number, or an
-object from text, exactly as a strict JSON binder would.
-"""
-
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-# JSON kinds reported by json_kind().
-MISSING, NULL, STRING, INTEGER, FRACTION, BOOLEAN, OBJECT, ARRAY = (
-    "missing", "null", "string", "integer", "fraction", "boolean", "object", "array")
+"""SQL text for reading JSON payloads strictly."""
 
 # A number written as text: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-
-def payload_text(value: Column) -> Column:
-    """Binary payload as text (null stays null)."""
-    return value.cast("string")
-
-
-def parse_payload(text: Column) -> Column:
-    """VARIANT of a payload, null when the bytes are not UTF-8 or not valid JSON."""
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-
-
-def field(v: Column, name: str) -> Column:
-    """The VARIANT value of a top-level key (case-sensitive), null when the key is absent."""
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
-def json_kind(fv: Column) -> Column:
-    """Kind of a JSON value: missing, null, string, integer, fraction, boolean, object, array."""
-    t = F.schema_of_variant(fv)
-    return (F.when(fv.isNull(), F.lit(MISSING))
-            .when(F.is_variant_null(fv), F.lit(NULL))
-            .when(t == "STRING", F.lit(STRING))
-            .when(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit(INTEGER))
-            .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit(FRACTION))
-            .when(t == "BOOLEAN", F.lit(BOOLEAN))
-            .when(t.startswith("OBJECT"), F.lit(OBJECT))
-            .when(t.startswith("ARRAY"), F.lit(ARRAY))
-            .otherwise(F.lit("other")))
-
-
-def as_text(fv: Column) -> Column:
-    """A scalar as text: strings unquoted, numbers and booleans as written, objects as JSON."""
-    return F.try_variant_get(fv, "$", "string")
-
-
-def as_double(fv: Column) -> Column:
-    return F.try_variant_get(fv, "$", "double")
-
-
-def is_number(kind: Column) -> Column:
-    return kind.isin(INTEGER, FRACTION)
-
-
-def is_absent(kind: Column) -> Column:
-    return kind.isin(MISSING, NULL)
-
-
-def is_compound(kind: Column) -> Column:
-    return kind.isin(OBJECT, ARRAY)
+# The VARIANT of a text that is one JSON value and nothing else; null for any other text.  The
+# parser stops after the first value, so the text is read as the only element of an array.
+WHOLE_JSON = ("CASE WHEN is_valid_utf8({0}) THEN get(get(filter(array(try_variant_get("
+              "try_parse_json(concat('[', {0}, ']')), '$', 'array<variant>')), a -> size(a) = 1), 0), 0) END")

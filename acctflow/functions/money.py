@@ -4,6 +4,9 @@ Finite amounts are summed as DECIMAL, so the order of addition cannot change the
 result, and the total is rounded to double once.  NaN and the two infinities are
 counted beside the decimal sum and turned back into the IEEE result at the end:
 a NaN term, or both infinities, give NaN; otherwise an infinity wins.
+
+An amount of 10**20 or more counts as infinite in a sum: decimal totals of such amounts
+would no longer be exact, and no sum may silently leave one out.
 """
 
 from __future__ import annotations
@@ -12,12 +15,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SUM_TYPE = "decimal(38,10)"
+LARGEST = 1e20
 POS_INF = float("inf")
 NEG_INF = float("-inf")
 
 
 def is_finite(x: Column) -> Column:
-    return x.isNotNull() & ~F.isnan(x) & (x != F.lit(POS_INF)) & (x != F.lit(NEG_INF))
+    """Whether an amount is summed as a decimal."""
+    return x.isNotNull() & (x < F.lit(LARGEST)) & (x > F.lit(-LARGEST))
 
 
 def amount_parts(x: Column, include: Column) -> dict[str, Column]:
@@ -26,8 +31,8 @@ def amount_parts(x: Column, include: Column) -> dict[str, Column]:
     return {
         "dec": F.when(inc & is_finite(x), x.try_cast(SUM_TYPE)).otherwise(F.lit(0).cast(SUM_TYPE)),
         "nan": F.when(inc & F.isnan(x), F.lit(1)).otherwise(F.lit(0)).cast("long"),
-        "pinf": F.when(inc & (x == F.lit(POS_INF)), F.lit(1)).otherwise(F.lit(0)).cast("long"),
-        "ninf": F.when(inc & (x == F.lit(NEG_INF)), F.lit(1)).otherwise(F.lit(0)).cast("long"),
+        "pinf": F.when(inc & (x >= F.lit(LARGEST)) & ~F.isnan(x), F.lit(1)).otherwise(F.lit(0)).cast("long"),
+        "ninf": F.when(inc & (x <= F.lit(-LARGEST)), F.lit(1)).otherwise(F.lit(0)).cast("long"),
     }
 
 
@@ -49,12 +54,12 @@ def exact_sum(x: Column) -> Column:
 def parts_sql(x: str, include: str) -> dict[str, str]:
     """SQL text of amount_parts(), for plans with many generated expressions."""
     inc = f"coalesce({include}, false)"
-    fin = f"({x} IS NOT NULL AND NOT isnan({x}) AND {x} != double('inf') AND {x} != double('-inf'))"
+    fin = f"({x} IS NOT NULL AND {x} < {LARGEST!r}D AND {x} > -{LARGEST!r}D)"
     return {
         "dec": f"CASE WHEN {inc} AND {fin} THEN try_cast({x} AS {SUM_TYPE}) ELSE CAST(0 AS {SUM_TYPE}) END",
         "nan": f"CAST(CASE WHEN {inc} AND isnan({x}) THEN 1 ELSE 0 END AS BIGINT)",
-        "pinf": f"CAST(CASE WHEN {inc} AND {x} = double('inf') THEN 1 ELSE 0 END AS BIGINT)",
-        "ninf": f"CAST(CASE WHEN {inc} AND {x} = double('-inf') THEN 1 ELSE 0 END AS BIGINT)",
+        "pinf": f"CAST(CASE WHEN {inc} AND {x} >= {LARGEST!r}D AND NOT isnan({x}) THEN 1 ELSE 0 END AS BIGINT)",
+        "ninf": f"CAST(CASE WHEN {inc} AND {x} <= -{LARGEST!r}D THEN 1 ELSE 0 END AS BIGINT)",
     }
 
 

@@ -1,31 +1,14 @@
-"""Event-time helpers: the fixed date layout, epoch milliseconds and truncation."""
+"""Event-time helpers: the fixed date layout and truncation."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from acctflow.schemas import DATE_PATTERN
-
 # The first 19 characters of a payload date must have exactly this shape.
 DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
-def pattern_time(text: Column) -> Column:
-    """UTC wall time of the first 19 characters of ``text``; anything after them is ignored.
-
-    Null when the prefix does not have the layout or is not a real calendar time
-    (February 30 is refused, never rolled over).
-    """
-    return F.when(text.rlike(DATE_PREFIX),
-                  F.try_to_timestamp(F.substring(text, 1, 19), F.lit(DATE_PATTERN)))
-
-
-def millis_time(millis: Column) -> Column:
-    """Epoch milliseconds as a timestamp, keeping the milliseconds."""
-    return F.timestamp_millis(millis)
-
-
 def truncate_to_second(ts: Column) -> Column:
     """Drop the sub-second part (never rounds up); null stays null."""
     return F.date_trunc("second", ts)
@@ -33,7 +16,3 @@ def truncate_to_second(ts: Column) -> Column:
 
 def epoch_seconds(ts: Column) -> Column:
     return F.unix_seconds(ts)
-
-
-def epoch_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)

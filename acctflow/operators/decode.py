@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctflow import schemas as S
-from acctflow.functions.json import DECIMAL_TEXT
+from acctflow.functions.json import DECIMAL_TEXT, WHOLE_JSON
 from acctflow.functions.time import DATE_PREFIX
 from acctflow.sources.topic import dedupe_messages
 
@@ -60,7 +60,7 @@ def _feature_value_sql(f: str, fv: str, typ: str) -> str:
     fraction = f"({typ} LIKE 'DECIMAL%' OR {typ} IN ('DOUBLE', 'FLOAT'))"
     if f in S.COUNT_FEATURES:
         return (f"CASE WHEN {integer} THEN try_variant_get({fv}, '$', 'bigint') "
-                f"WHEN {fraction} THEN CAST(try_variant_get({fv}, '$', 'double') AS BIGINT) END")
+                f"WHEN {fraction} THEN try_cast(try_variant_get({fv}, '$', 'double') AS BIGINT) END")
     return f"CASE WHEN {integer} OR {fraction} THEN try_variant_get({fv}, '$', 'double') END"
 
 
@@ -79,7 +79,7 @@ def parse_operation_messages(messages: DataFrame) -> DataFrame:
         "CAST(value AS STRING) AS value_text",
         "value IS NULL AS _null_value")
     step2 = step1.selectExpr(
-        "*", "CASE WHEN is_valid_utf8(value_text) THEN try_parse_json(value_text) END AS _v")
+        "*", f"{WHOLE_JSON.format('value_text')} AS _v")
     step3 = step2.selectExpr(
         "*",
         "CASE WHEN _v IS NOT NULL AND NOT is_variant_null(_v) AND schema_of_variant(_v) LIKE 'OBJECT%' "
@@ -109,7 +109,10 @@ def parse_operation_messages(messages: DataFrame) -> DataFrame:
         f"exists(map_entries(try_variant_get(_v, '$', 'map<string,variant>')), "
         f"e -> array_contains(array({_sql_list(S.FEATURE_COLS)}), e.key) AND NOT ("
         f"is_variant_null(e.value) OR {feature_type} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'DOUBLE', 'FLOAT') "
-        f"OR {feature_type} LIKE 'DECIMAL%'))")
+        f"OR {feature_type} LIKE 'DECIMAL%') "
+        # A count must fit a long, as its value is read.
+        f"OR array_contains(array({_sql_list(S.COUNT_FEATURES)}), e.key) AND NOT is_variant_null(e.value) "
+        f"AND try_cast(try_variant_get(e.value, '$', 'double') AS BIGINT) IS NULL)")
     bad = [f"{k(f)} IN ('object', 'array', 'other')" for f in TEXT_FIELDS]
     bad.append(f"({k('montant')} IN ('boolean', 'object', 'array', 'other') OR "
                f"({k('montant')} = 'string' AND NOT {montant_ok_text}))")
@@ -209,7 +212,7 @@ def decode_nonfinite(messages: DataFrame) -> DataFrame:
     """
     base = dedupe_messages(messages).selectExpr(
         "partition", "offset",
-        "CASE WHEN is_valid_utf8(CAST(value AS STRING)) THEN try_parse_json(CAST(value AS STRING)) END AS _v")
+        f"{WHOLE_JSON.format('CAST(value AS STRING)')} AS _v")
     fv = "variant_get(_v, '$.montant')"
     with_kind = base.selectExpr(
         "partition", "offset", f"{fv} AS _m",

@@ -308,9 +308,8 @@ def account_snapshot_as_of(spark: SparkSession, folder: str, clock: str = "2026-
     """Every account's 36 activity features as of one clock reading (no row adds itself)."""
     docs = merge_messages_into_history(spark, folder)
     c = F.lit(dt.datetime.fromisoformat(clock).isoformat(sep=" ")).cast("timestamp")
-    t_c = F.unix_seconds(c)
     docs = docs.filter(F.col("accountNumber").isNotNull() & F.col("date").isNotNull() & (F.col("date") <= c)) \
-        .withColumn("_age", t_c - F.unix_seconds("date"))
+        .withColumn("_age", (F.unix_micros(c) - F.unix_micros("date")) / F.lit(1000000.0))
     longest = max(S.HORIZON_SECONDS)
     docs = docs.filter(F.col("_age") <= longest)
     deb, cred = features.is_debit(F.col("sign")), features.is_credit(F.col("sign"))

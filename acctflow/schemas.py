@@ -87,11 +87,6 @@ TOPIC_SCHEMA = T.StructType([
 ])
 
 
-def feature_fields() -> list[T.StructField]:
-    return ([T.StructField(c, T.LongType()) for c in COUNT_FEATURES]
-            + [T.StructField(c, T.DoubleType()) for c in DEBIT_SUM_COLS])
-
-
 # Ledger transaction: field name and Spark type, in record order.
 LEDGER_FIELDS: tuple[tuple[str, str], ...] = (
     ("pk", "bigint"), ("cdate", "timestamp"), ("accountnumber", "string"),

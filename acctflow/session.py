@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """All event times of the domain are UTC; day and month grouping must not drift."""
+    """All event times of the domain are UTC; day and month grouping must not drift.
+
+    Also sets how repeated keys in payloads are read."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A payload that repeats a key is valid JSON; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

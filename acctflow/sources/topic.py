@@ -67,12 +67,6 @@ def dedupe_messages(messages: DataFrame, partitions: int | None = None) -> DataF
     return messages.repartition(n, *keys).dropDuplicates(keys)
 
 
-def read_landed_topic(spark: SparkSession, path: str) -> DataFrame:
-    """A landed topic (Parquet with the Kafka columns), each message once."""
-    ensure_utc(spark)
-    return dedupe_messages(spark.read.parquet(path))
-
-
 def raw_topic_view(messages: DataFrame) -> DataFrame:
     """Messages with key and value as UTF-8 text; no payload is parsed or dropped."""
     return messages.selectExpr("topic", "partition", "offset", "timestamp",

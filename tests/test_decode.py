@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from acctflow import schemas as S
 from acctflow.operators import decode
 
 BASE = '{"id":"a1","montant":100.0,"sign":"DEBIT","accountNumber":"A","libelle":"rent","date":"2024-07-01T12:00:00"}'
@@ -40,6 +41,13 @@ CASES = [
      None, {}),
     ('{"id":"a1","montant":1,"sign":"DEBIT","accountNumber":"A","date":"2024-07-01T12:00:00","debitSumLast24h":"3"}',
      "bad_value", {}),
+    ('{"id":"a1","montant":1,"sign":"DEBIT","accountNumber":"A","date":"2024-07-01T12:00:00","count1m":1}', "unknown_key", {}),
+    (BASE + ' trailing', "malformed", {}),
+    (BASE + BASE, "malformed", {}),
+    (BASE + ',' + BASE, "malformed", {}),
+    ('{"id":"a1","id":"a2","montant":1,"sign":"DEBIT","accountNumber":"A","date":"2024-07-01T12:00:00"}', None, {"id": "a2"}),
+    ('{"id":"a1","montant":1,"sign":"DEBIT","accountNumber":"A","date":"2024-07-01T12:00:00","%s":1e30}' % S.COUNT_FEATURES[0],
+     "bad_value", {}),
     ('{bad', "malformed", {}),
     ('[' + BASE + ']', "malformed", {}),
     ('', "malformed", {}),
