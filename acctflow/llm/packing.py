@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,8 +21,8 @@ CAPACITY = 4096
 GROUP_PIECES = 20_000
 #: Times that pieces may be exchanged between groups.
 MAX_ROUNDS = 5
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a Python worker remembers from task to task.
+REMEMBERED_WORDS = 1_000_000
 
 PIECES = "_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -43,6 +44,14 @@ class WordIds(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """The ids that this process already knows; tasks that follow one another share them."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    return WordIds(tokenizer)
+
+
 def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer_json: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """Cut each document's ids, ``end_id`` added, into pieces of ``capacity``; the last may be shorter.
 
@@ -51,9 +60,7 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer_json: st
     empty: a piece with ``end_id`` alone.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        ids_of, end = WordIds(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        ids_of, end = word_ids(tokenizer_json), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
