@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from acctflow import schemas as S
 from acctflow.functions import money
+from acctflow.functions.running import running_sums
 from acctflow.functions.time import truncate_to_second
 from acctflow.operators.features import is_credit, is_debit
 
@@ -70,3 +71,38 @@ def horizon_activity_profile(history_counts: DataFrame) -> DataFrame:
                               F.col(f"m{i}").alias("mean_total"))
                      for i, (n, s) in enumerate(S.HORIZONS)])
     return one.select(F.inline(rows))
+
+
+def topic_health(landed: DataFrame, judged: DataFrame) -> DataFrame:
+    """Per UTC day of arrival: messages, landed copies, retries, rejections and arrival delay.
+
+    ``landed`` has the topic's rows as landed; ``judged`` each message once with ``reason``
+    (null when accepted) and ``date``.  A retry has the key and value of an earlier message.
+    A delay is arrival minus date in milliseconds, rounded down; the percentiles are exact.
+    """
+    arrival = ["timestamp", "partition", "offset"]
+    slim = landed.select("topic", *arrival, F.to_date("timestamp").alias("day"), "key", F.sha2("value", 256).alias("_value"))
+    messages = (slim.groupBy("topic", "partition", "offset")
+                .agg(F.count(F.lit(1)).alias("_rows"), F.first(F.struct("timestamp", "day", "key", "_value")).alias("_m"))
+                .select("partition", "offset", "_rows", "_m.*"))
+    # Equal messages are counted by day first, so a payload sent very often stays a few rows.
+    daily = (messages.groupBy("key", "_value", "day")
+             .agg(F.count(F.lit(1)).alias("_n"), F.sum("_rows").alias("_rows"), F.min(F.struct(*arrival)).alias("_first")))
+    in_turn = F.row_number().over(Window.partitionBy("key", "_value").orderBy("_first"))
+    volume = (daily.where("_value IS NOT NULL").withColumn("_again", F.col("_n") - F.when(in_turn == 1, 1).otherwise(0))
+              .unionByName(daily.where("_value IS NULL").withColumn("_again", F.lit(0).cast("long")))
+              .groupBy("day").agg(F.sum("_n").alias("n_messages"), (F.sum("_rows") - F.sum("_n")).alias("n_copies"),
+                                  F.sum("_again").alias("n_retries")))
+
+    late = F.unix_micros("timestamp") - F.unix_micros("date")
+    delays = (judged.select(F.to_date("timestamp").alias("day"), "reason",
+                            F.when(F.col("reason").isNull(), F.floor(late / 1000)).alias("delay"))
+              .groupBy("day", "delay").agg(F.count(F.lit(1)).alias("_n"), F.count("reason").alias("_rejected")))
+    accepted = delays.where("delay IS NOT NULL").select("day", "delay", F.floor(F.col("delay") / 60_000).alias("_minute"), F.col("_n").alias("_up_to"))
+    all_of_day = accepted.groupBy("day").agg(F.sum("_up_to").alias("_all"))
+    ranked = running_sums(accepted, ["day"], "_minute", [F.col("delay")], ["_up_to"]).join(all_of_day, "day")
+    p = lambda percent: F.min(F.when(F.col("_up_to") * 100 >= F.col("_all") * percent, F.col("delay")))
+    spread = ranked.groupBy("day").agg(p(50).alias("p50_delay_ms"), p(99).alias("p99_delay_ms"), F.max("delay").alias("max_delay_ms"))
+    rejected = delays.groupBy("day").agg(F.sum("_rejected").alias("n_rejected"))
+    return (volume.join(rejected, "day", "left").join(spread, "day", "left")
+            .select("day", "n_messages", "n_copies", "n_retries", "n_rejected", "p50_delay_ms", "p99_delay_ms", "max_delay_ms"))

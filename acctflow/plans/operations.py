@@ -18,7 +18,7 @@ from acctflow.functions import money
 from acctflow.functions.time import truncate_to_second as trunc_second
 from acctflow.operators import decode, encode, features, filters, history, reports, sketches, upsert
 from acctflow.operators.trailing import result_col, trailing_sums
-from acctflow.session import materialize
+from acctflow.session import materialize, new_work_dir, written
 from acctflow.sinks.bulk import write_bulk_file
 from acctflow.sources.tables import read_table
 from acctflow.sources.topic import dedupe_messages, raw_topic_view
@@ -64,8 +64,11 @@ def decode_operations(spark: SparkSession, folder: str) -> DataFrame:
     return decode.decode_operations(read_table(spark, folder, "op_messages"))
 
 
-def validate_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return decode.validate_payloads(read_table(spark, folder, "op_messages"))
+def validate_payloads(spark: SparkSession, folder: str, out_dir: str | None = None, fail_fast: bool = False) -> DataFrame:
+    """Write the rejected messages to the table ``quarantine``; with ``fail_fast``, stop at the first."""
+    if fail_fast:
+        decode.fail_on_rejection(parsed_messages(spark, folder)).write.format("noop").mode("overwrite").save()
+    return written(decode.validate_payloads(read_table(spark, folder, "op_messages")), "quarantine", out_dir)
 
 
 def parse_event_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,13 +271,20 @@ def latest_per_id(rows: DataFrame) -> DataFrame:
     return upsert.latest_by_key(rows, "id", list(ARRIVAL))
 
 
-def write_enriched_table(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_per_id(_enriched_rows(spark, folder)).drop("timestamp")
+def write_enriched_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the newest enriched document of each id to the table ``enriched``."""
+    return written(latest_per_id(_enriched_rows(spark, folder)).drop("timestamp"), "enriched", out_dir)
 
 
-def write_plain_table(spark: SparkSession, folder: str) -> DataFrame:
+def write_plain_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the newest document of each id, as received, to the table ``plain``."""
     rows = encode.plain_projection(_accepted_with_supplied(spark, folder), keep=("partition", "offset", "timestamp"))
-    return latest_per_id(rows).drop("timestamp")
+    return written(latest_per_id(rows).drop("timestamp"), "plain", out_dir)
+
+
+def newest_documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The given columns of the plain table's documents; no other column is moved."""
+    return latest_per_id(accepted(spark, folder).select("id", *ARRIVAL, *columns))
 
 
 def late_rows_kept(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,7 +316,7 @@ def event_time_watermark(spark: SparkSession, folder: str, block_seconds: int =
 
 def account_snapshot_as_of(spark: SparkSession, folder: str, clock: str = "2026-02-01T00:00:00") -> DataFrame:
     """Every account's 36 activity features as of one clock reading (no row adds itself)."""
-    docs = merge_messages_into_history(spark, folder)
+    docs = merged_documents(spark, folder, "id", "montant", "sign", "accountNumber", "date")
     c = F.lit(dt.datetime.fromisoformat(clock).isoformat(sep=" ")).cast("timestamp")
     docs = docs.filter(F.col("accountNumber").isNotNull() & F.col("date").isNotNull() & (F.col("date") <= c)) \
         .withColumn("_age", (F.unix_micros(c) - F.unix_micros("date")) / F.lit(1000000.0))
@@ -327,35 +337,44 @@ def account_snapshot_as_of(spark: SparkSession, folder: str, clock: str = "2026-
     return docs.groupBy("accountNumber").agg(*aggs)
 
 
-def merge_messages_into_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The plain table after upserting the accepted messages into the stored history."""
-    h = op_history(spark, folder).select(
-        "id", "montant", "sign", "accountNumber", "libelle", trunc_second(F.col("date")).alias("date"),
-        "fraude", F.lit("history").alias("origin"), F.lit(0).alias("_src"), F.col("seq").alias("_a1"),
-        F.lit(0).cast("long").alias("_a2"), F.lit(0).cast("long").alias("_a3"))
-    m = accepted(spark, folder).select(
-        "id", "montant", "sign", "accountNumber", "libelle", trunc_second(F.col("date")).alias("date"),
-        "fraude", F.lit("message").alias("origin"), F.lit(1).alias("_src"),
-        F.unix_micros("timestamp").alias("_a1"), F.col("partition").cast("long").alias("_a2"),
-        F.col("offset").alias("_a3"))
-    merged = upsert.latest_by_key(h.unionByName(m), "id", ["_src", "_a1", "_a2", "_a3"])
-    return merged.drop("_src", "_a1", "_a2", "_a3")
+def merged_documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The newest version of each id over stored history and accepted messages."""
+    h = op_history(spark, folder).withColumn("origin", F.lit("history"))
+    m = accepted(spark, folder).withColumn("origin", F.lit("message"))
+    arrival = {"_src": (F.lit(0), F.lit(1)), "_a1": (F.col("seq"), F.unix_micros("timestamp")),
+               "_a2": (F.lit(0), F.col("partition")), "_a3": (F.lit(0), F.col("offset"))}
+    both = [rows.withColumn("date", trunc_second(F.col("date")))
+            .select(*columns, *[order[i].cast("long").alias(name) for name, order in arrival.items()])
+            for i, rows in enumerate((h, m))]
+    return upsert.latest_by_key(both[0].unionByName(both[1]), "id", list(arrival)).drop(*arrival)
+
+
+def merge_messages_into_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the plain table after upserting the accepted messages into the stored history."""
+    docs = merged_documents(spark, folder, "id", "montant", "sign", "accountNumber", "libelle", "date", "fraude", "origin")
+    return written(docs, "merged", out_dir)
 
 
 # ---------------------------------------------------------------- reports and sketches
 
 def account_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.account_daily_activity(write_plain_table(spark, folder))
+    return reports.account_daily_activity(newest_documents(spark, folder, "accountNumber", "date", "sign", "montant"))
 
 
 def top_accounts_by_activity(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    return reports.top_accounts(write_plain_table(spark, folder), k)
+    return reports.top_accounts(newest_documents(spark, folder, "accountNumber"), k)
 
 
 def duplicate_id_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.duplicate_ids(op_history(spark, folder), accepted(spark, folder))
 
 
+def topic_health_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily volume, copies, retries, rejections and arrival delay of the operations topic."""
+    judged = parsed_messages(spark, folder).select("timestamp", "reason", "date")
+    return reports.topic_health(read_table(spark, folder, "op_messages"), materialize(judged))
+
+
 def approx_distinct_accounts_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_distinct_accounts_per_day(accepted(spark, folder))
 
@@ -373,11 +392,11 @@ def approx_heavy_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def index_export(spark: SparkSession, folder: str, bulk_path: str | None = None) -> DataFrame:
     """Two bulk index actions per accepted message: plain document and enriched document.
 
-    With ``bulk_path`` the actions are also written there as a bulk NDJSON file.
+    The actions are also written as bulk NDJSON files, to ``bulk_path`` or a fresh folder.
     """
     plain = plain_projection(spark, folder)
     enriched = _enriched_rows(spark, folder).drop("timestamp")
     actions = encode.bulk_actions(plain, S.PLAIN_INDEX).unionByName(encode.bulk_actions(enriched, S.ENRICHED_INDEX))
-    if bulk_path:
-        write_bulk_file(actions, bulk_path)
+    actions = written(actions, "actions")
+    write_bulk_file(actions, bulk_path or f"{new_work_dir(spark, 'bulk')}/actions")
     return actions

@@ -38,6 +38,16 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/acctflow-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``df`` as the table ``name`` and return it as written.
+
+    The table goes below ``out_dir``, where it must not exist yet, or below a fresh folder.
+    """
+    path = f"{out_dir or new_work_dir(df.sparkSession, 'tables')}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
                   app_name: str = "acctflow") -> SparkSession:
     """A local session configured like the cluster jobs (UTC, AQE, Arrow), for tests and tools."""
