@@ -18,6 +18,13 @@ def test_reversal_chains(spark):
                    7: (8, 1, False), 8: (7, 1, False), 9: (9, 0, False)}
 
 
+def test_long_reversal_chain(spark):
+    rows = [(i, str(i - 1) if i else None) for i in range(1000)] + [(2000, "2001"), (2001, "2002"), (2002, "2001")]
+    out = reversal_chains(spark.createDataFrame(rows, "pk long, reversedfinancialopepk string")).collect()
+    got = {r["pk"]: (r["root_pk"], r["depth"], r["orphan"]) for r in out}
+    assert got == {i: (0, i, False) for i in range(1, 1000)} | {2000: (2002, 2, False), 2001: (2002, 1, False), 2002: (2001, 1, False)}
+
+
 def test_ledger_newest_versions(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     table = ledger_jobs.newest_ledger(spark, folder)
