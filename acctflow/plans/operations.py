@@ -9,6 +9,7 @@ fresh folder below the cluster's checkpoint root unless a folder is given.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from acctflow import schemas as S
 from acctflow.functions import money
 from acctflow.functions.time import truncate_to_second as trunc_second
 from acctflow.operators import decode, encode, features, filters, history, reports, sketches, upsert
+from acctflow.operators.feature_store import FeatureStore
 from acctflow.operators.trailing import result_col, trailing_sums
 from acctflow.session import materialize, new_work_dir, written
 from acctflow.sinks.bulk import write_bulk_file
@@ -224,27 +226,41 @@ def enrich_in_arrival_order(history_rows: DataFrame, messages: DataFrame, *, anc
     """The arrival-order features of every message, as the streaming job computes them.
 
     Up to ``max_messages`` the messages are enriched together.  A larger topic is cut into
-    arrival slices that are enriched in order, each against the store as it stood (the
-    stored history plus the documents of earlier slices); every slice's result is
-    checkpointed, so the per-account groups of the exact sweep never exceed one slice.
+    arrival slices that go through a feature store in order, as micro-batches do; so the
+    per-account groups of the exact sweep never exceed one slice.
     """
+    options = {"anchor": anchor, "own_amount_sums": own_amount_sums}
     slices = arrival_slices(messages, max_messages)
     if len(slices) <= 1:
-        return history.history_lookup(history_rows, messages, anchor=anchor, own_amount_sums=own_amount_sums)
-    base_store = history.store_from_history(history.prepare_history(history_rows))
-    minute = F.floor(F.unix_micros("timestamp") / F.lit(60_000_000)).cast("long")
-    done: list[DataFrame] = []
-    for lo, hi in slices:
-        part = messages.filter(minute.between(lo, hi))
-        store = base_store
-        for earlier in done:
-            store = store.unionByName(history.store_from_messages(earlier))
-        done.append(materialize(history.history_lookup(None, part, anchor=anchor, own_amount_sums=own_amount_sums,
-                                                       store=store, prune=True)))
-    result = done[0]
-    for d in done[1:]:
-        result = result.unionByName(d)
-    return result
+        return history.resolved_lookup(history_rows, messages, **options)
+    store = FeatureStore(messages.sparkSession, new_work_dir(messages.sparkSession, "feature-store"))
+    store.add(0, history.store_from_history(history.prepare_history(history_rows)))
+    return reduce(DataFrame.unionByName, through_store(store, messages, slices, **options))
+
+
+def through_store(store: FeatureStore, messages: DataFrame, slices: list[tuple[int, int]], **options) -> list[DataFrame]:
+    """Enrich each slice of arrival minutes against the store, then add it to the store."""
+    minute, done = F.floor(F.unix_micros("timestamp") / F.lit(60_000_000)).cast("long"), []
+    for batch, (first, last) in enumerate(slices, 1):
+        part = messages.filter(minute.between(first, last))
+        done.append(materialize(store.lookup(batch, part, **options)))
+        store.add(batch, history.store_from_messages(history.prepare_messages(part)))
+    return done
+
+
+def operation_feature_store(spark: SparkSession, folder: str, out_dir: str | None = None,
+                            max_messages: int = MAX_MESSAGES_PER_SLICE) -> DataFrame:
+    """Keep history and topic in a feature store, and return its totals per account and day.
+
+    Each batch of messages is first enriched from the store; the features are written beside it.
+    """
+    root = out_dir or new_work_dir(spark, "feature-store")
+    store = FeatureStore(spark, root)
+    store.add(0, history.store_from_history(history.prepare_history(op_history(spark, folder))))
+    messages = accepted(spark, folder, once=True)
+    for batch, rows in enumerate(through_store(store, messages, arrival_slices(messages, max_messages)), 1):
+        rows.select("partition", "offset", "id", "accountNumber", *S.FEATURE_COLS).write.mode("overwrite").parquet(f"{root}/features/batch={batch}")
+    return store.daily_totals()
 
 
 def history_lookup(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ def sums(spark, amounts, anchor="date", dates=None):
     """The features of each of one account's messages, in arrival order."""
     rows = [(0, i, DAY + dt.timedelta(seconds=i), f"m{i}", float(a), "DEBIT", "A", "x", (dates or {}).get(i, DAY + dt.timedelta(seconds=i)), False)
             for i, a in enumerate(amounts)]
-    out = history.history_lookup(spark.createDataFrame([], HISTORY), spark.createDataFrame(rows, MESSAGES), anchor=anchor)
+    out = history.resolved_lookup(spark.createDataFrame([], HISTORY), spark.createDataFrame(rows, MESSAGES), anchor=anchor)
     return out.drop("date").orderBy("offset").toPandas()
 
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pandas as pd
 
 from acctflow import schemas as S
-from acctflow.operators.history import history_lookup
+from acctflow.operators.history import resolved_lookup
 from acctflow.plans import operations as ops
 
 T0 = dt.datetime(2024, 7, 1, 12, 0, 0)
@@ -51,8 +51,8 @@ def pick(r, h):
 
 def test_golden_sequence(spark):
     hist, msgs = golden_frames(spark)
-    at_date = {r["offset"]: r for r in history_lookup(hist, msgs).collect()}
-    at_clock = {r["offset"]: r for r in history_lookup(hist, msgs, anchor="clock").collect()}
+    at_date = {r["offset"]: r for r in resolved_lookup(hist, msgs).collect()}
+    at_clock = {r["offset"]: r for r in resolved_lookup(hist, msgs, anchor="clock").collect()}
     for seq, (m1, m5, c1) in EXPECTED.items():
         assert pick(at_date[seq], "1Min") == m1, seq
         assert pick(at_date[seq], "5Min") == m5, seq
@@ -61,7 +61,7 @@ def test_golden_sequence(spark):
 
 def test_own_amount_sums(spark):
     hist, msgs = golden_frames(spark)
-    out = history_lookup(hist, msgs, anchor="clock", own_amount_sums=True).collect()
+    out = resolved_lookup(hist, msgs, anchor="clock", own_amount_sums=True).collect()
     for r in out:
         expected = r["montant"] if (r["sign"] == "DEBIT" and r["accountNumber"] is not None) else 0.0
         assert all(r[c] == expected for c in S.DEBIT_SUM_COLS)
@@ -129,3 +129,27 @@ def test_sliced_enrichment_equals_single_pass(spark, data_dir):
     assert len(ops.arrival_slices(msgs, 300)) > 2
     from acctflow.testing import compare_frames
     assert compare_frames(sliced, whole) == []
+
+
+def test_feature_store_totals_do_not_depend_on_batches(spark, data_dir):
+    from acctflow.testing import compare_frames
+    folder = f"{data_dir}/sf0.001"
+    whole = ops.operation_feature_store(spark, folder).toPandas()
+    assert compare_frames(ops.operation_feature_store(spark, folder, max_messages=400).toPandas(), whole) == []
+    docs = ops.merged_documents(spark, folder, "id", "montant", "sign", "accountNumber", "date").toPandas()
+    docs = docs[docs["accountNumber"].notna() & docs["date"].notna()]
+    want = {}
+    for d in docs.itertuples():
+        row = want.setdefault((d.accountNumber, d.date.date()), [0, 0, 0, []])
+        has_id = d.id is not None
+        row[0] += has_id
+        row[1] += has_id and d.sign == S.DEBIT
+        row[2] += has_id and d.sign == S.CREDIT
+        row[3] += [d.montant] if d.sign == S.DEBIT else []
+    got = {(r.accountNumber, r.day): r for r in whole.itertuples()}
+    assert set(got) == set(want)
+    for key, (n, debits, credits, amounts) in want.items():
+        r = got[key]
+        assert (r.n_operations, r.n_debits, r.n_credits) == (n, debits, credits), key
+        finite = all(math.isfinite(a) for a in amounts)
+        assert not finite or r.debit_sum == float(sum(Decimal(repr(a)) for a in amounts)), key
