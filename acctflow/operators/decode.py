@@ -20,6 +20,8 @@ were landed twice), so it runs inside a single stage on every executor.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def _feature_value_sql(f: str, fv: str, typ: str) -> str:
     return f"CASE WHEN {integer} OR {fraction} THEN try_variant_get({fv}, '$', 'double') END"
 
 
-def parse_operation_messages(messages: DataFrame) -> DataFrame:
+def parse_operation_messages(messages: DataFrame, forgiving: bool = False) -> DataFrame:
     """Decode every message of the operations topic and say why it is rejected, if it is.
 
     Returns the message coordinates (topic, partition, offset, timestamp, key),
@@ -72,6 +74,10 @@ def parse_operation_messages(messages: DataFrame) -> DataFrame:
     (``id, montant, sign, accountNumber, libelle, date, fraude``), ``date_text``,
     ``is_object`` and ``payload``, the parsed VARIANT (see :func:`supplied_features`).
     Rows are not de-duplicated here; see :func:`dedupe_messages`.
+
+    With ``forgiving``, three harmless faults pass: an object alone in an array is read as the
+    object, unknown keys are left out unless they are a known one in other letter case, and a
+    null or missing date becomes the broker's timestamp.
     """
     fields = ["id", "montant", "sign", "accountNumber", "libelle", "date", "fraude"]
     step1 = messages.selectExpr(
@@ -80,10 +86,19 @@ def parse_operation_messages(messages: DataFrame) -> DataFrame:
         "value IS NULL AS _null_value")
     step2 = step1.selectExpr(
         "*", f"{WHOLE_JSON.format('value_text')} AS _v")
+    keys, unknown = "json_object_keys(value_text)", f"size(array_except(_keys, array({_sql_list(KNOWN_KEYS)}))) > 0"
+    if forgiving:
+        alone = "try_variant_get(_v, '$', 'array<variant>')"
+        step2 = step2.withColumn("_v", F.expr(
+            f"CASE WHEN size({alone}) = 1 AND schema_of_variant(get({alone}, 0)) LIKE 'OBJECT%' THEN get({alone}, 0) ELSE _v END"))
+        keys = "json_object_keys(to_json(_v))"
+        lower = f"translate(k, '{ascii_uppercase}', '{ascii_lowercase}')"
+        unknown = (f"exists(array_except(_keys, array({_sql_list(KNOWN_KEYS)})), "
+                   f"k -> array_contains(array({_sql_list(k.lower() for k in KNOWN_KEYS)}), {lower}))")
     step3 = step2.selectExpr(
         "*",
         "CASE WHEN _v IS NOT NULL AND NOT is_variant_null(_v) AND schema_of_variant(_v) LIKE 'OBJECT%' "
-        "THEN json_object_keys(value_text) END AS _keys",
+        f"THEN {keys} END AS _keys",
         *[f"variant_get(_v, '$.{f}') AS `_f_{f}`" for f in fields])
     step4 = step3.selectExpr("*", *[f"{_kind_sql(f'`_f_{f}`')} AS `_k_{f}`" for f in fields])
 
@@ -122,9 +137,9 @@ def parse_operation_messages(messages: DataFrame) -> DataFrame:
     reason = (
         "CASE WHEN _null_value OR (_v IS NOT NULL AND is_variant_null(_v)) THEN 'null_payload' "
         "WHEN _keys IS NULL THEN 'malformed' "
-        f"WHEN size(array_except(_keys, array({_sql_list(KNOWN_KEYS)}))) > 0 THEN 'unknown_key' "
+        f"WHEN {unknown} THEN 'unknown_key' "
         f"WHEN {' OR '.join(bad)} THEN 'bad_value' "
-        f"WHEN {k('date')} IN ('missing', 'null') THEN 'missing_date' END")
+        f"WHEN {k('date')} IN ('missing', 'null') AND {not forgiving} THEN 'missing_date' END")
 
     def text(f):
         return f"CASE WHEN {k(f)} NOT IN ('missing', 'null') THEN variant_get({fv(f)}, '$', 'string') END"
@@ -141,7 +156,7 @@ def parse_operation_messages(messages: DataFrame) -> DataFrame:
         f"{text('sign')} AS sign",
         f"{text('accountNumber')} AS accountNumber",
         f"{text('libelle')} AS libelle",
-        f"{date_value} AS date",
+        f"CASE WHEN {k('date')} IN ('missing', 'null') AND {forgiving} THEN timestamp ELSE {date_value} END AS date",
         f"coalesce(CASE WHEN {k('fraude')} = 'boolean' THEN variant_get({fv('fraude')}, '$', 'boolean') END, false)"
         " AS fraude",
         f"CASE WHEN {k('date')} NOT IN ('missing', 'null') THEN {date_text} END AS date_text",

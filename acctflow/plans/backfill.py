@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctflow import schemas as S
-from acctflow.operators import features
+from acctflow.operators import anomalies, features
 from acctflow.operators.upsert import upsert_by_id
 from acctflow.plans.operations import op_history
 from acctflow.session import materialize, new_work_dir
@@ -31,3 +31,9 @@ def operation_backfill_job(spark: SparkSession, folder: str, out_dir: str | None
     kept.selectExpr("seq", "id", "montant", "sign", "accountNumber", "libelle", "date_trunc('second', date) AS date",
                     *features.zero_features(), "fraude").write.mode("overwrite").parquet(f"{out}/plain")
     return spark.read.parquet(f"{out}/enriched")
+
+
+def account_activity_anomalies(spark: SparkSession, folder: str, min_rows: int = 30, factor: float = 5.0) -> DataFrame:
+    """Operations whose short-term activity is far above their account's level over 180 days."""
+    rows = operation_backfill_job(spark, folder).filter(F.col("accountNumber").isNotNull())
+    return anomalies.above_usual(rows, min_rows, factor)

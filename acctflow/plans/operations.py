@@ -27,6 +27,8 @@ from acctflow.sources.topic import dedupe_messages, raw_topic_view
 
 DEFAULT_ACCOUNT = "900-0000001-68"
 ARRIVAL = ("timestamp", "partition", "offset")
+# History (source 0) by seq, then messages (source 1) by timestamp, partition and offset.
+ARRIVAL_KEYS = ("_src", "_a1", "_a2", "_a3")
 
 
 # ---------------------------------------------------------------- inputs
@@ -97,7 +99,11 @@ def horizon_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _accepted_with_supplied(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = decode.accepted_operations(parsed_messages(spark, folder))
+    return _with_supplied(parsed_messages(spark, folder))
+
+
+def _with_supplied(parsed: DataFrame) -> DataFrame:
+    parsed = decode.accepted_operations(parsed)
     return decode.supplied_features(parsed, ["partition", "offset", "timestamp", "id", "montant", "sign",
                                              "accountNumber", "libelle", "date", "fraude"])
 
@@ -276,7 +282,7 @@ def reference_mode_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("partition", "offset", "id", "accountNumber", *S.FEATURE_COLS)
 
 
-def _enriched_rows(spark: SparkSession, folder: str) -> DataFrame:
+def enriched_rows(spark: SparkSession, folder: str) -> DataFrame:
     out = enrich_in_arrival_order(op_history(spark, folder), accepted(spark, folder, once=True))
     return out.select("partition", "offset", "timestamp", "id", "montant", "sign", "accountNumber", "libelle",
                       "date", *S.FEATURE_COLS, "fraude")
@@ -289,7 +295,7 @@ def latest_per_id(rows: DataFrame) -> DataFrame:
 
 def write_enriched_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the newest enriched document of each id to the table ``enriched``."""
-    return written(latest_per_id(_enriched_rows(spark, folder)).drop("timestamp"), "enriched", out_dir)
+    return written(latest_per_id(enriched_rows(spark, folder)).drop("timestamp"), "enriched", out_dir)
 
 
 def write_plain_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -298,6 +304,46 @@ def write_plain_table(spark: SparkSession, folder: str, out_dir: str | None = No
     return written(latest_per_id(rows).drop("timestamp"), "plain", out_dir)
 
 
+def quarantine_replay_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Judge rejected messages again, forgiving faults that lose no meaning.
+
+    Writes ``plain``, the plain table with the recovered operations at their place in arrival
+    order, ``quarantine`` with what stays rejected, and ``replayed``, which is returned: one
+    row for each rejected message.
+    """
+    out = out_dir or new_work_dir(spark, "replay")
+    parsed = parsed_messages(spark, folder)
+    rejected = materialize(parsed.filter(F.col("reason").isNotNull())
+                           .select("topic", "partition", "offset", "timestamp", "key", F.col("value_text").cast("binary").alias("value")))
+    again = decode.parse_operation_messages(rejected, forgiving=True)
+    rows = [encode.plain_projection(_with_supplied(p), keep=("partition", "offset", "timestamp")) for p in (parsed, again)]
+    written(latest_per_id(rows[0].unionByName(rows[1])).drop("timestamp"), "plain", out)
+    written(decode.rejected_messages(again), "quarantine", out)
+    recovered = F.col("reason").isNull()
+    fields = {c: F.col(c) for c in ("id", "montant", "sign", "accountNumber", "libelle")} | {"date": trunc_second(F.col("date")), "fraude": F.col("fraude")}
+    return written(again.select("partition", "offset", recovered.alias("recovered"), "reason",
+                                *[F.when(recovered, v).alias(c) for c, v in fields.items()]), "replayed", out)
+
+
+def feature_restatement_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Compute the enriched table's features anew from all documents, late and corrected ones included.
+
+    Writes the table ``enriched`` with the restated features; ``stale`` tells where the features
+    as of arrival differ.
+    """
+    stored = write_enriched_table(spark, folder)
+    docs = arrived_documents(spark, folder, "id", "montant", "sign", "accountNumber", "date")
+    docs = materialize(docs.withColumn("_arrival", F.struct(*ARRIVAL_KEYS)))
+    restated = features.enrich_in_event_order(docs.drop(*ARRIVAL_KEYS), order="_arrival").filter("_arrival._src = 1").select(
+        F.col("_arrival._a2").cast("int").alias("partition"), F.col("_arrival._a3").alias("offset"),
+        *[F.col(c).alias(f"_new_{c}") for c in S.FEATURE_COLS])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in S.FEATURE_COLS])
+    rows = stored.join(restated, ["partition", "offset"])
+    table = written(rows.select(*[c for c in stored.columns if c not in S.FEATURE_COLS],
+                                *[F.col(f"_new_{c}").alias(c) for c in S.FEATURE_COLS], (~same).alias("stale")), "enriched", out_dir)
+    return table.select("partition", "offset", "id", "accountNumber", "date", *S.FEATURE_COLS, "stale")
+
+
 def newest_documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """The given columns of the plain table's documents; no other column is moved."""
     return latest_per_id(accepted(spark, folder).select("id", *ARRIVAL, *columns))
@@ -353,16 +399,20 @@ def account_snapshot_as_of(spark: SparkSession, folder: str, clock: str = "2026-
     return docs.groupBy("accountNumber").agg(*aggs)
 
 
-def merged_documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """The newest version of each id over stored history and accepted messages."""
+def arrived_documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The newest version of each id over stored history and accepted messages, with its ARRIVAL_KEYS."""
     h = op_history(spark, folder).withColumn("origin", F.lit("history"))
     m = accepted(spark, folder).withColumn("origin", F.lit("message"))
-    arrival = {"_src": (F.lit(0), F.lit(1)), "_a1": (F.col("seq"), F.unix_micros("timestamp")),
-               "_a2": (F.lit(0), F.col("partition")), "_a3": (F.lit(0), F.col("offset"))}
+    arrival = dict(zip(ARRIVAL_KEYS, ((F.lit(0), F.lit(1)), (F.col("seq"), F.unix_micros("timestamp")),
+                                      (F.lit(0), F.col("partition")), (F.lit(0), F.col("offset")))))
     both = [rows.withColumn("date", trunc_second(F.col("date")))
             .select(*columns, *[order[i].cast("long").alias(name) for name, order in arrival.items()])
             for i, rows in enumerate((h, m))]
-    return upsert.latest_by_key(both[0].unionByName(both[1]), "id", list(arrival)).drop(*arrival)
+    return upsert.latest_by_key(both[0].unionByName(both[1]), "id", list(arrival))
+
+
+def merged_documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return arrived_documents(spark, folder, *columns).drop(*ARRIVAL_KEYS)
 
 
 def merge_messages_into_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -411,7 +461,7 @@ def index_export(spark: SparkSession, folder: str, bulk_path: str | None = None)
     The actions are also written as bulk NDJSON files, to ``bulk_path`` or a fresh folder.
     """
     plain = plain_projection(spark, folder)
-    enriched = _enriched_rows(spark, folder).drop("timestamp")
+    enriched = enriched_rows(spark, folder).drop("timestamp")
     actions = encode.bulk_actions(plain, S.PLAIN_INDEX).unionByName(encode.bulk_actions(enriched, S.ENRICHED_INDEX))
     actions = written(actions, "actions")
     write_bulk_file(actions, bulk_path or f"{new_work_dir(spark, 'bulk')}/actions")
