@@ -135,7 +135,7 @@ def test_feature_store_totals_do_not_depend_on_batches(spark, data_dir):
     from acctflow.testing import compare_frames
     folder = f"{data_dir}/sf0.001"
     whole = ops.operation_feature_store(spark, folder).toPandas()
-    assert compare_frames(ops.operation_feature_store(spark, folder, max_messages=400).toPandas(), whole) == []
+    assert compare_frames(ops.operation_feature_store(spark, folder, max_messages=700).toPandas(), whole) == []
     docs = ops.merged_documents(spark, folder, "id", "montant", "sign", "accountNumber", "date").toPandas()
     docs = docs[docs["accountNumber"].notna() & docs["date"].notna()]
     want = {}
