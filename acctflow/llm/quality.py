@@ -14,14 +14,15 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
-#: Share of a group's documents that the estimate of its centre and spread is made from.
-CORE_SHARE = 0.75
+#: Share of a group's documents that the estimate of its centre and spread is made from.  Junk
+#: can't bend the estimate until it is nearly as much as the rest.
+CORE_SHARE = 0.5
 #: Refinements of the estimate; each one keeps the documents nearest to the last.
 REFINEMENTS = 3
 #: Documents' worth of weight that the estimate over all groups has in each group's own.
 COMMON_WEIGHT = 200.0
 #: Quantile of the chi-squared distribution with four degrees of freedom at CORE_SHARE.
-CORE_RADIUS = 5.385
+CORE_RADIUS = 3.357
 #: Rejected from this squared distance on.  A normal vector gets there once in 10 ** 9 times.
 MAX_DISTANCE = 50.0
 
@@ -140,7 +141,7 @@ def judge(docs: DataFrame, id_col: str, text_col: str, lang_col: str, source_col
     A document fails the base rules if it has under ten words or over a fifth of them in
     repeated windows.  Of the others, those far from their language's and source's centre
     are rejected.  Centre and covariance are minimum-covariance-determinant estimates: they
-    start from medians and then rest on the three quarters nearest to the last estimate.
+    start from medians and then rest on the half nearest to the last estimate.
     Null languages and sources are groups of their own; a null text is empty and fails.
     """
     stats = text_statistics(docs, id_col, text_col, (lang_col, source_col))

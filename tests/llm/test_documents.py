@@ -46,6 +46,19 @@ def test_statistics_and_verdicts(documents, no_documents):
     assert judge(no_documents, "doc_id", "text", "lang", "source").count() == 0
 
 
+def test_a_source_may_be_full_of_junk(spark):
+    # Junk made up for the test: signs between the words and some words in capitals, in 35% of the texts.
+    def junk(i):
+        random = np.random.default_rng(i)
+        return " ".join(w.upper() if random.random() < 0.3 else w + " |" * int(random.random() < 0.5) for w in prose(i, 80).split())
+
+    rows = [(i, junk(i) if i % 20 < 7 else prose(i, 80), "en", "web") for i in range(1000)]
+    out = judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), "doc_id", "text", "lang", "source").collect()
+    assert not any(r["base_failed"] for r in out)
+    kept = collections.Counter(r["doc_id"] % 20 < 7 for r in out if r["kept"])
+    assert kept == {False: 650}
+
+
 def test_shared_passages_stay_once(documents, no_documents):
     rows = {r["doc_id"]: r for r in remove_repeated_lines(documents, "doc_id", "text").collect()}
     passage = prose(999, 70)
