@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctflow.llm.common import stored, words_of
@@ -14,8 +14,9 @@ MIN_WORDS = 50
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int = MIN_WORDS) -> DataFrame:
     """Lines of each document that belong to passages found elsewhere: id, lines (from 0).
 
-    A hash rolls over the hashes of each two neighbouring lines.  Where it is met nowhere
-    else, there is a boundary; the lines between two boundaries are a chunk.  So a passage is
+    A hash rolls over each two lines with words that follow one another, however many blank
+    lines are between them.  Where it is met nowhere else, there is a boundary; the lines
+    between two boundaries are a chunk, blank ones included.  Blank lines around it stay.  So a passage is
     cut out at the same lines wherever it stands and whatever was put before it.  A line that
     has ``min_words`` by itself may be a chunk alone.  Of all places where the same bytes
     stand, the one with the smallest id and line keeps them; runs of under ``min_words`` words
@@ -23,18 +24,22 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int =
     """
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).where("_id is not null and _text is not null")
     lines = F.split("_text", "\n", -1)
-    # Spans are single long lines and pairs of lines.
-    hashed = texts.select("_id", F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("h"), F.size(words_of(line)).alias("w"))).alias("_lines"))
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.size("_lines") - 2),
-        lambda i: F.struct(i.alias("line"), F.lit(2).alias("n"), F.xxhash64(F.get("_lines", i)["h"], F.get("_lines", i + 1)["h"]).alias("h"), F.get("_lines", i)["w"].alias("w0"), F.get("_lines", i + 1)["w"].alias("w1")),
-    )
+    # Spans are single long lines, and pairs of lines with words together with what is between them.
+    numbered = F.transform(lines, lambda line, i: F.struct(i.alias("line"), F.xxhash64(line).alias("h"), F.size(words_of(line)).alias("w")))
+    hashed = texts.select("_id", F.filter(numbered, lambda line: line["w"] > 0).alias("_lines"))
+
+    def pair(i: Column) -> Column:
+        a, b = F.get("_lines", i), F.get("_lines", i + 1)
+        n = b["line"] - a["line"] + 1
+        return F.struct(a["line"].alias("line"), n.alias("n"), F.xxhash64(a["h"], b["h"], n).alias("h"), a["w"].alias("w0"), b["w"].alias("w1"))
+
+    pairs = F.transform(F.sequence(F.lit(0), F.size("_lines") - 2), pair)
     alone = F.filter(
-        F.transform("_lines", lambda line, i: F.struct(i.alias("line"), F.lit(1).alias("n"), line["h"].alias("h"), line["w"].alias("w0"), F.lit(0).alias("w1"))),
+        F.transform("_lines", lambda line: F.struct(line["line"].alias("line"), F.lit(1).alias("n"), line["h"].alias("h"), line["w"].alias("w0"), F.lit(0).alias("w1"))),
         lambda span: span["w0"] >= min_words,
     )
     spans = stored(
-        hashed.select("_id", F.explode(F.when(F.size("_lines") > 1, F.concat(pairs, alone)).otherwise(alone)).alias("s")).select("_id", "s.*").where("w0 + w1 > 0"),
+        hashed.select("_id", F.explode(F.when(F.size("_lines") > 1, F.concat(pairs, alone)).otherwise(alone)).alias("s")).select("_id", "s.*"),
         "line-spans",
     )
     often = spans.groupBy("h").agg(F.count("*").alias("_places")).where("_places > 1").select("h")
@@ -50,7 +55,10 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int =
     first = seen.groupBy("h", "n", "bytes").agg(F.min(F.struct("_id", "line")).alias("_first")).select("n", "_first.*")
     copies = found.join(first, ["_id", "line", "n"], "left_anti")
 
-    covered = copies.select("_id", F.explode(F.array(F.struct("line", F.col("w0").alias("w")), F.struct((F.col("line") + F.col("n") - 1).alias("line"), F.when(F.col("n") == 1, F.col("w0")).otherwise(F.col("w1")).alias("w")))).alias("c")).select("_id", "c.*").distinct()
+    last = F.col("line") + F.col("n") - 1
+    own_words = lambda at: F.when(at == F.col("line"), F.col("w0")).when(at == last, F.col("w1")).otherwise(0)
+    inside = F.transform(F.sequence("line", last), lambda at: F.struct(at.alias("line"), own_words(at).alias("w")))
+    covered = copies.select("_id", F.explode(inside).alias("c")).select("_id", "c.*").distinct()
     run = F.col("line") - F.row_number().over(Window.partitionBy("_id").orderBy("line"))
     chunks = covered.withColumn("_run", run).groupBy("_id", "_run").agg(F.sum("w").alias("_words"), F.collect_list("line").alias("_covered")).where(F.col("_words") >= min_words)
     return chunks.groupBy("_id").agg(F.flatten(F.collect_list("_covered")).alias("lines")).select(F.col("_id").alias(id_col), "lines")

@@ -70,6 +70,14 @@ def test_shared_passages_stay_once(documents, no_documents):
     assert remove_repeated_lines(no_documents, "doc_id", "text").count() == 0
 
 
+@pytest.mark.parametrize("blank", [0, 1, 3, 6])
+def test_blank_lines_do_not_split_a_passage(spark, blank):
+    passage = ("\n" * (blank + 1)).join(prose(200 + i, 40, per_line=40) for i in range(5))
+    rows = spark.createDataFrame([(1, prose(60, 30) + "\n" + passage), (2, passage + "\n" + prose(61, 30))], "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in remove_repeated_lines(rows, "doc_id", "text").collect()}
+    assert out == {1: prose(60, 30) + "\n" + passage, 2: prose(61, 30)}
+
+
 def fingerprint(text):
     w = (text or "").encode().lower().split()
     if not w:
