@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 #: Words of a shingle, and shingles of a window from which one is kept.
 SHINGLE = 5
 WINDOW = 4
-#: Words that may be put in or left out, on balance, before an alignment loses track.
-BAND = 16
+#: Words that may be put in before the first shingle found of a template, or after the last.
+MARGIN = 16
 #: Least share of a template's words for a match.
 COVERAGE = 0.8
 
@@ -64,32 +64,52 @@ def build_index(templates: dict[str, str]) -> TemplateIndex:
     return index
 
 
-def align(template: np.ndarray, text: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """The most template words that the text has in the same order, and the text span they take.
+def common_words(template: list[int], text: list[int]) -> tuple[int, int]:
+    """The most template words that the text has in the same order, and how far into the text they reach.
 
-    Word i of the template may match word i + shift of the text, or one up to BAND away.
+    A bit of ``row`` is 0 where one more template word can be matched, for all lengths at once.
     """
-    width = 2 * BAND + 1
-    most = np.zeros((len(template) + 1, width + 1), dtype=np.int64)
-    fits = np.zeros((len(template) + 1, width), dtype=bool)
-    for i, word in enumerate(template.tolist(), 1):
-        places = np.arange(width) + i - 1 + shift - BAND
-        inside = (places >= 0) & (places < len(text))
-        fits[i, inside] = text[places[inside]] == word
-        # A match comes from the same cell, a word left out of the text from the next one;
-        # a word that only the text has moves the best on to the next cell.
-        most[i, :width] = np.maximum.accumulate(np.maximum(most[i - 1, :width] + fits[i], most[i - 1, 1:]))
-    i, cell = len(template), int(most[-1].argmax())
-    matched, places = int(most[-1, cell]), []
-    while i and most[i, cell]:
-        if fits[i, cell] and most[i, cell] == most[i - 1, cell] + 1:
-            places.append(i - 1 + shift - BAND + cell)
-            i -= 1
-        elif most[i, cell] == most[i - 1, cell + 1]:
-            i, cell = i - 1, cell + 1
-        else:
-            cell -= 1
-    return matched, places[-1] if places else 0, places[0] if places else 0
+    places: dict[int, int] = defaultdict(int)
+    for i, word in enumerate(template):
+        places[word] |= 1 << i
+    full = row = (1 << len(template)) - 1
+    most = reach = 0
+    for n, word in enumerate(text, 1):
+        if here := row & places.get(word, 0):
+            row = ((row + here) | (row - here)) & full
+            if (count := len(template) - row.bit_count()) > most:
+                most, reach = count, n
+    return most, reach
+
+
+def chains(hits: list[tuple[int, int]], size: int) -> Iterator[tuple[tuple[int, int], tuple[int, int]]]:
+    """First and last hit of each chain of shingles that a text has in a template's order, longest first.
+
+    A hit is a place in the text and one in the template of ``size`` words.  Between two hits,
+    any number of words may be left out, and half the template's length put in: a copy that
+    follows another one starts a chain of its own.
+    """
+    hits = sorted(hits)
+    at, place = np.array(hits).T
+    put_in = max(MARGIN, size // 2)
+    score, before = np.ones(len(hits)), np.full(len(hits), -1)
+    for k in range(1, len(hits)):
+        low = int(np.searchsorted(at[:k], at[k] - size - put_in))
+        more = (at[k] - at[low:k]) - (place[k] - place[low:k])
+        fits = (at[low:k] < at[k]) & (place[low:k] < place[k]) & (more <= put_in)
+        if fits.any():
+            # Of equally long chains, the one with the fewest words put in or left out.
+            value = np.where(fits, score[low:k] + 1 - np.abs(more) / (2 * size + put_in), 0.0)
+            best = int(value.argmax())
+            if value[best] > 1:
+                score[k], before[k] = value[best], low + best
+    used = np.zeros(len(hits), dtype=bool)
+    for last in np.argsort(-score, kind="stable").tolist():
+        first = k = last
+        while k >= 0 and not used[k]:
+            used[k], first, k = True, k, int(before[k])
+        if k != last:
+            yield hits[first], hits[last]
 
 
 def licenses_in(text: str, index: TemplateIndex, coverage: float) -> list[tuple[str, float, int, int, int, int]]:
@@ -99,22 +119,24 @@ def licenses_in(text: str, index: TemplateIndex, coverage: float) -> list[tuple[
     """
     numbers = np.fromiter((index.numbers.get(w.lower(), 0) for w in WORD.findall(text)), dtype=np.int64)
     codes = shingle_codes(numbers)
-    shifts = defaultdict(set)
+    hits = defaultdict(list)
     for at in np.flatnonzero(codes >= 0).tolist():
         for template, place in index.places.get(int(codes[at]), ()):
-            shifts[template].add(at - place)
-    found = []
-    for template, places in shifts.items():
-        group: list[int] = []
-        for shift in [*sorted(places), None]:
-            if group and (shift is None or shift - group[0] > BAND):
-                words = index.words[template]
-                matched, first, last = align(words, numbers, group[len(group) // 2])
-                if matched >= coverage * len(words):
-                    found.append((matched, first, last, template))
-                group = []
-            if shift is not None:
-                group.append(shift)
+            hits[template].append((at, place))
+    found, text_words = [], numbers.tolist()
+    for template, places in hits.items():
+        words = index.words[template].tolist()
+        for (at, place), (last_at, last_place) in chains(places, len(words)):
+            end, last_end = last_at + SHINGLE, last_place + SHINGLE
+            head = text_words[max(0, at - place - MARGIN):at]
+            tail = text_words[end:end + len(words) - last_end + MARGIN]
+            if len(head) + end - at + len(tail) < coverage * len(words):
+                continue
+            inside, _ = common_words(words[place:last_end], text_words[at:end])
+            ahead, back = common_words(words[:place][::-1], head[::-1])
+            behind, on = common_words(words[last_end:], tail)
+            if (matched := ahead + inside + behind) >= coverage * len(words):
+                found.append((matched, at - back, end + on - 1, template))
     if not found:
         return []
     spans, out = [m.span() for m in WORD.finditer(text)], []
@@ -128,8 +150,9 @@ def licenses_in(text: str, index: TemplateIndex, coverage: float) -> list[tuple[
 def scan_licenses(docs: DataFrame, id_col: str, text_col: str, templates: dict[str, str], coverage: float = COVERAGE) -> DataFrame:
     """Return a row for each license text or notice in a document.
 
-    Shingles of a text look up the kept shingles of the templates; for each template and place
-    found so, an alignment in a band counts the words that the text has in the template's order.
+    Shingles of a text look up the kept shingles of the templates.  Those found of a template
+    are chained in its order, across words put in or left out, and the words that the text has
+    in the template's order are counted along each chain.
     Matches of at least ``coverage`` are returned: id, license, coverage, matched_words,
     template_words and the span from start_char to end_char.  Words are runs of ASCII letters
     and digits, whatever their case.  Null and empty texts have no match, nor has an empty

@@ -23,14 +23,14 @@ from acctflow.llm.url_filter import host_path_rule, judge_urls, pattern_rule, ru
 #: Hosts and paths whose pages are taken or left whatever else is known of them.
 SITE_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
 
-#: Pages that hold no running text, or text not fit for training.
+#: Pages that hold no running text, or text not fit for training, in whatever case their paths are.
 PAGE_PATTERNS = [
-    ("login pages", r"/login(/|\.|$)", ["login"], "block"),
-    ("shopping carts", r"/cart(/|\.|$)", ["cart"], "block"),
-    ("calendars", r"/calendar/\d{4}/", ["calendar"], "block"),
-    ("casinos", r"^[^/]*\bcasino\b", ["casino"], "block"),
-    ("drug sellers", r"^[^/]*\bpills\b", ["pills"], "block"),
-    ("link farms", r"^[^/]*\bspam\b", ["spam"], "block"),
+    ("login pages", r"(?i)/login(/|\.|$)", ["login"], "block"),
+    ("shopping carts", r"(?i)/cart(/|\.|$)", ["cart"], "block"),
+    ("calendars", r"(?i)/calendar/\d{4}/", ["calendar"], "block"),
+    ("casinos", r"(?i)^[^/]*\bcasino\b", ["casino"], "block"),
+    ("drug sellers", r"(?i)^[^/]*\bpills\b", ["pills"], "block"),
+    ("link farms", r"(?i)^[^/]*\bspam\b", ["spam"], "block"),
 ]
 
 

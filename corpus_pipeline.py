@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept.  Between
-stages the documents are written as Parquet and read again.
+stages the documents are written as Parquet and read again.  The first stage numbers the rows;
+up to the mixing, stages know documents by this number, as a doc_id may be null or repeated.
 """
 
 from __future__ import annotations
@@ -19,27 +20,32 @@ from acctflow.llm.quality import judge
 from acctflow.llm.simhash import near_duplicates
 
 
+#: The column that holds a row's number.
+ROW = "row_number"
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality rules reject."""
-    kept = judge(docs, "doc_id", "text", "lang", "source").where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    docs = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    kept = judge(docs, ROW, "text", "lang", "source").where("kept").select(ROW)
+    return docs.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document has; every document stays."""
-    cut = remove_repeated_lines(docs, "doc_id", "text")
+    cut = remove_repeated_lines(docs, ROW, "text")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    groups = near_duplicates(docs, "doc_id", "text", shingle=3, max_bits=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    groups = near_duplicates(docs, ROW, "text", shingle=3, max_bits=2)
+    return docs.join(groups.where(F.col(ROW) == F.col("component_id")).select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put documents in training order; a source may repeat them or leave some out to meet its weight."""
-    return training_rows(docs, mix_sources(docs, "doc_id", "text", "source"), "doc_id")
+    return training_rows(docs, mix_sources(docs, ROW, "text", "source"), ROW).drop(ROW)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

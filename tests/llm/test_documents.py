@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from acctflow.llm import hmm
 from acctflow.llm.hmm import score_texts
 from acctflow.llm.license_texts import TEMPLATES
-from acctflow.llm.licenses import scan_licenses
+from acctflow.llm.licenses import build_index, licenses_in, scan_licenses
 from acctflow.llm.line_dedup import remove_repeated_lines
 from acctflow.llm.mixing import mix_sources, training_rows
 from acctflow.llm.packing import best_fit, fewest_bins, pack, pack_documents
@@ -218,6 +218,19 @@ def test_licenses(spark, documents, no_documents):
     assert scan_licenses(no_documents, "doc_id", "text", TEMPLATES).count() == 0
 
 
+def test_licenses_with_words_put_in():
+    index = build_index(TEMPLATES)
+    for name in ("MIT", "ISC", "Apache-2.0 header"):
+        words = TEMPLATES[name].split()
+        for share in (0.3, 0.5, 0.7):
+            at = int(share * len(words))
+            text = " ".join([*words[:at], *prose(4, 20).split(), *words[at:]])
+            (found,) = licenses_in(f"Intro. {text} {text} more", index, 0.8)[:1]
+            assert found[0] == name and found[1] == 1.0
+            assert [m[4:] for m in sorted(licenses_in(f"{text}\n{text}", index, 0.8), key=lambda m: m[4]) if m[0] == name] == [
+                (0, len(text.rstrip("."))), (len(text) + 1, 2 * len(text) + 1 - text.endswith("."))]
+
+
 def test_language_model(documents, no_documents, monkeypatch):
     train = F.col("doc_id") % 5 != 1
     tokens = {i: [*(t or "").encode().lower().split(), b"\n"] for i, t in TEXTS.items()}

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from acctflow.llm.neighbours import learn, nearest
+from acctflow.llm.queries import filter_urls
 from acctflow.llm.url_filter import host_path_rule, judge_urls, pattern_rule, rule_table
 
 # URLs made up for the test.
@@ -34,6 +35,14 @@ def test_urls(spark):
     assert judge_urls(pages.limit(0), "page_id", "url", rules).count() == 0
 
 
+def test_page_patterns_in_any_case(spark, tmp_path):
+    # URLs made up for the test.
+    urls = ["https://x.net/Login.aspx", "https://x.net/Cart/", "https://x.net/login", "https://x.net/CALENDAR/2024/", "https://x.net/Catalog", "https://x.com/DE/"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    out = {r["page_id"]: r["pattern"] for r in filter_urls(spark, str(tmp_path)).collect()}
+    assert out == {0: "login pages", 1: "shopping carts", 2: "login pages", 3: "calendars", 4: None, 5: None}
+
+
 def clustered(n, seed):
     random = np.random.default_rng(seed)
     centers = random.normal(size=(20, 16))
