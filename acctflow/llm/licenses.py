@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import defaultdict
@@ -16,12 +17,16 @@ from pyspark.sql import functions as F
 #: Words of a shingle, and shingles of a window from which one is kept.
 SHINGLE = 5
 WINDOW = 4
-#: Words that may be put in before the first shingle found of a template, or after the last.
+#: Templates of up to so many words keep all their shingles, which may be shorter.
+SHORT = 60
+#: Words that may be put in before the first shingle found of a template, or after the last; no
+#: more than the template has.
 MARGIN = 16
 #: Least share of a template's words for a match.
 COVERAGE = 0.8
 
 WORD = re.compile("[A-Za-z0-9]+")
+NEEDED = re.compile("{(.*?)}", re.DOTALL)
 FOUND = "_id long, license string, coverage double, matched_words int, template_words int, start_char int, end_char int"
 
 
@@ -36,31 +41,47 @@ class TemplateIndex:
     numbers: dict[str, int]
     names: list[str]
     words: list[np.ndarray]
-    places: dict[int, list[tuple[int, int]]]
+    needed: list[list[int]]
+    counts: list[np.ndarray]  # of each word number
+    size: list[int]  # of a template's shingles
+    places: dict[int, dict[int, list[tuple[int, int]]]]  # by size and code
 
 
-def shingle_codes(numbers: np.ndarray) -> np.ndarray:
+def shingle_codes(numbers: np.ndarray, size: int) -> np.ndarray:
     """A code for each shingle, -1 where it has a word that no template has (number 0)."""
-    count = max(0, len(numbers) - SHINGLE + 1)
+    count = max(0, len(numbers) - size + 1)
     codes, known = np.zeros(count, dtype=np.int64), np.ones(count, dtype=bool)
-    for k in range(SHINGLE):
+    for k in range(size):
         part = numbers[k:k + count]
-        codes, known = codes * 4093 + part, known & (part > 0)
+        codes, known = codes * 6007 + part, known & (part > 0)
     return np.where(known, codes & 0x7FFFFFFFFFFFFFFF, -1)
 
 
-def build_index(templates: dict[str, str]) -> TemplateIndex:
+def build_index(templates: dict[str, str | tuple[str, ...]], coverage: float = COVERAGE) -> TemplateIndex:
     """Keep the shingle of the smallest checksum in each window: any run of words as long as a
-    window that a text shares with a template has a kept shingle."""
-    texts = {name: words_in(text) for name, text in templates.items()}
-    numbers = {word: n for n, word in enumerate(sorted({w for words in texts.values() for w in words}), 1)}
-    index = TemplateIndex(numbers, list(texts), [np.array([numbers[w] for w in words], dtype=np.int64) for words in texts.values()], defaultdict(list))
-    for t, words in enumerate(index.words):
-        codes = shingle_codes(words).tolist()
+    window that a text shares with a template has a kept shingle.
+
+    Short templates keep all shingles of the length that some run of words still has when as
+    many words as ``coverage`` allows are changed or left out, wherever they stand.
+    """
+    wordings = [(name, text) for name, texts in templates.items() for text in ([texts] if isinstance(texts, str) else texts) if words_in(text)]
+    numbers = {word: n for n, word in enumerate(sorted({w for _, text in wordings for w in words_in(text)}), 1)}
+    index = TemplateIndex(numbers, [name for name, _ in wordings], [], [], [], [], defaultdict(lambda: defaultdict(list)))
+    for t, (_, text) in enumerate(wordings):
+        words = np.array([numbers[w] for w in words_in(text)], dtype=np.int64)
+        size, window = SHINGLE, WINDOW
+        if len(words) <= SHORT:
+            least = math.ceil(coverage * len(words) - 1e-9)
+            size, window = max(1, min(SHINGLE, math.ceil(least / (len(words) - least + 1)))), 1
+        index.words.append(words)
+        index.needed.append([numbers[w] for part in NEEDED.findall(text) for w in words_in(part)])
+        index.counts.append(np.bincount(words, minlength=len(numbers) + 1))
+        index.size.append(size)
+        codes = shingle_codes(words, size).tolist()
         rank = [(zlib.crc32(code.to_bytes(8, "little")), at) for at, code in enumerate(codes)]
-        kept = {min(rank[at:at + WINDOW])[1] for at in range(max(1, len(rank) - WINDOW + 1)) if rank}
+        kept = {min(rank[at:at + window])[1] for at in range(max(1, len(rank) - window + 1)) if rank}
         for at in kept:
-            index.places[codes[at]].append((t, at))
+            index.places[size][codes[at]].append((t, at))
     return index
 
 
@@ -91,7 +112,7 @@ def chains(hits: list[tuple[int, int]], size: int) -> Iterator[tuple[tuple[int,
     """
     hits = sorted(hits)
     at, place = np.array(hits).T
-    put_in = max(MARGIN, size // 2)
+    put_in = max(min(MARGIN, size), size // 2)
     score, before = np.ones(len(hits)), np.full(len(hits), -1)
     for k in range(1, len(hits)):
         low = int(np.searchsorted(at[:k], at[k] - size - put_in))
@@ -115,39 +136,52 @@ def chains(hits: list[tuple[int, int]], size: int) -> Iterator[tuple[tuple[int,
 def licenses_in(text: str, index: TemplateIndex, coverage: float) -> list[tuple[str, float, int, int, int, int]]:
     """Matches as name, coverage, matched words, template words, first character and end.
 
-    A match within the span of one with more words isn't listed.
+    Of matches that share most of a span, the one with the most words of its template, less
+    those it lacks, is listed.
     """
     numbers = np.fromiter((index.numbers.get(w.lower(), 0) for w in WORD.findall(text)), dtype=np.int64)
-    codes = shingle_codes(numbers)
     hits = defaultdict(list)
-    for at in np.flatnonzero(codes >= 0).tolist():
-        for template, place in index.places.get(int(codes[at]), ()):
-            hits[template].append((at, place))
+    for size, places in index.places.items():
+        codes = shingle_codes(numbers, size)
+        known = np.flatnonzero(codes >= 0)
+        for at, code in zip(known.tolist(), codes[known].tolist()):
+            for template, place in places.get(code, ()):
+                hits[template].append((at, place))
     found, text_words = [], numbers.tolist()
     for template, places in hits.items():
-        words = index.words[template].tolist()
+        words, needed, counts = index.words[template].tolist(), index.needed[template], index.counts[template]
+        margin, settled = min(MARGIN, len(words)), []
         for (at, place), (last_at, last_place) in chains(places, len(words)):
-            end, last_end = last_at + SHINGLE, last_place + SHINGLE
-            head = text_words[max(0, at - place - MARGIN):at]
-            tail = text_words[end:end + len(words) - last_end + MARGIN]
-            if len(head) + end - at + len(tail) < coverage * len(words):
+            end, last_end = last_at + index.size[template], last_place + index.size[template]
+            low, high = max(0, at - place - margin), end + len(words) - last_end + margin
+            if any(a <= low and high <= b or c <= at and end <= d for a, b, c, d in settled):
+                continue
+            # No more words can match than both have, in whatever order.
+            if np.minimum(np.bincount(numbers[low:high], minlength=len(counts)), counts).sum() < coverage * len(words):
                 continue
             inside, _ = common_words(words[place:last_end], text_words[at:end])
-            ahead, back = common_words(words[:place][::-1], head[::-1])
-            behind, on = common_words(words[last_end:], tail)
-            if (matched := ahead + inside + behind) >= coverage * len(words):
-                found.append((matched, at - back, end + on - 1, template))
+            ahead, back = common_words(words[:place][::-1], text_words[low:at][::-1])
+            behind, on = common_words(words[last_end:], text_words[end:high])
+            matched, first, last = ahead + inside + behind, at - back, end + on
+            if matched >= coverage * len(words) and common_words(needed, text_words[first:last])[0] == len(needed):
+                found.append((2 * matched - len(words), matched, first, last - 1, template))
+                settled.append((0, 0, first, last))
+            else:
+                # Where a wider part of the text has too few words in order, no other chain needs a look.
+                low, high = max(0, low - len(words)), high + len(words)
+                if common_words(words, text_words[low:high])[0] < coverage * len(words):
+                    settled.append((low, high, 0, 0))
     if not found:
         return []
     spans, out = [m.span() for m in WORD.finditer(text)], []
-    for matched, first, last, template in sorted(found, reverse=True):
+    for _, matched, first, last, template in sorted(found, reverse=True):
         start, end, size = spans[first][0], spans[last][1], len(index.words[template])
-        if not any(a <= start and end <= b for *_, a, b in out):
+        if not any(2 * (min(end, b) - max(start, a)) > end - start for *_, a, b in out):
             out.append((index.names[template], matched / size, matched, size, start, end))
     return out
 
 
-def scan_licenses(docs: DataFrame, id_col: str, text_col: str, templates: dict[str, str], coverage: float = COVERAGE) -> DataFrame:
+def scan_licenses(docs: DataFrame, id_col: str, text_col: str, templates: dict[str, str | tuple[str, ...]], coverage: float = COVERAGE) -> DataFrame:
     """Return a row for each license text or notice in a document.
 
     Shingles of a text look up the kept shingles of the templates.  Those found of a template
@@ -156,10 +190,12 @@ def scan_licenses(docs: DataFrame, id_col: str, text_col: str, templates: dict[s
     Matches of at least ``coverage`` are returned: id, license, coverage, matched_words,
     template_words and the span from start_char to end_char.  Words are runs of ASCII letters
     and digits, whatever their case.  Null and empty texts have no match, nor has an empty
-    template.  Ids are integers; repeated rows are reported as often as they come.
+    template.  A template may have several wordings, and words in braces that a match must
+    have, such as the license's name.  Ids are integers; repeated rows are reported as often
+    as they come.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = build_index(templates)
+        index = build_index(templates, coverage)
         for batch in batches:
             rows = [(doc, *match) for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)) for match in licenses_in(text.as_py() or "", index, coverage)]
             if rows:

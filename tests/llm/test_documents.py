@@ -1,6 +1,7 @@
 """Operators on documents against plain Python on the same small texts."""
 
 import collections
+import math
 import os
 import re
 import zlib
@@ -231,6 +232,33 @@ def test_licenses_with_words_put_in():
                 (0, len(text.rstrip("."))), (len(text) + 1, 2 * len(text) + 1 - text.endswith("."))]
 
 
+def test_usual_wordings_and_full_texts_of_licenses():
+    index = build_index(TEMPLATES)
+    found = lambda text: [m[0] for m in licenses_in(text, index, 0.8)]
+    for text, name in {
+        "Licensed under the MIT License.": "MIT notice", "It is distributed under the terms of the MIT license": "MIT notice", "Released under the BSD License": "BSD notice",
+        "Licensed under the Apache License 2.0": "Apache-2.0 notice", "licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0 notice",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0 notice",
+        "Licensed under CC BY 3.0": "CC-BY-3.0 notice", "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0 identifier",
+    }.items():
+        assert found(f"{prose(1, 30)}\n{text}\n{prose(2, 30)}") == [name], text
+    assert found("Released under the Moon License. Released under the new law, it is a licence.") == []
+    for name, wordings in TEMPLATES.items():
+        for text in [wordings] if isinstance(wordings, str) else wordings:
+            assert found(f"{prose(1, 30)}\n{text}\n{prose(2, 30)}") == [name], text[:200]
+
+
+def test_any_words_of_a_short_notice_may_be_changed():
+    for n in range(5, 31):
+        words = [f"w{i}" for i in range(n)]
+        index = build_index({"made up": " ".join(words)})
+        lost = n - math.ceil(0.8 * n - 1e-9)
+        for first in range(n):
+            changed = {(first + k * n // lost) % n for k in range(lost)}
+            text = " ".join("other" if i in changed else w for i, w in enumerate(words))
+            assert [m[2] for m in licenses_in(text, index, 0.8)] == [n - lost]
+
+
 def test_language_model(documents, no_documents, monkeypatch):
     train = F.col("doc_id") % 5 != 1
     tokens = {i: [*(t or "").encode().lower().split(), b"\n"] for i, t in TEXTS.items()}
