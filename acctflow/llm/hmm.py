@@ -21,10 +21,12 @@ ITERATIONS = 3
 #: At most so many of the most frequent words have their counts sent to every task.  Rarer ones
 #: are joined.
 FREQUENT = 150_000
-#: Of these, so many are symbols of their own that states emit; all other words are emitted
-#: through a class that goes by their last letters.
+#: Of these, so many are symbols of their own while the states are learnt; all other words then
+#: go by a class of their last letters.  In the end, each state has its own share for every word.
 SYMBOLS = 12_000
 CLASSES = 1_000
+#: A word's states are estimated as if it had been seen so many times more, as its class is.
+LIKE_CLASS = 5.0
 
 #: Marks the end of a text; no word can hold it.
 END = b"\n"
@@ -72,8 +74,6 @@ class Vocabulary:
     index: dict[bytes, int]  # of the frequent words
     count: np.ndarray
     symbol: np.ndarray
-    class_words: np.ndarray  # per class, over words that aren't symbols of their own
-    class_count: np.ndarray
     symbol_count: np.ndarray
     words: int
     tokens: int
@@ -81,10 +81,6 @@ class Vocabulary:
     def base(self, count: np.ndarray) -> np.ndarray:
         return np.log10((count + 0.5) / (self.tokens + 0.5 * (self.words + 1)))
 
-    def within(self, classes: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """Share of a word in its class; all unseen words of a class together are half a word."""
-        return np.log10((count + 0.5) / (self.class_count[classes] + 0.5 * (self.class_words[classes] + 1)))
-
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     total = counts.agg(F.count("*"), F.coalesce(F.sum("_n"), F.lit(0))).first()
@@ -99,36 +95,36 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     top = counts.where(step >= least).toPandas().sort_values(["_n", "_word"], ascending=[False, True])
     words = [bytes(w) for w in top["_word"]]
     count, classes = top["_n"].to_numpy(dtype=np.int64), top["_class"].to_numpy(dtype=np.int64)
-    by_class = counts.groupBy("_class").agg(F.count("*").alias("words"), F.sum("_n").alias("n")).toPandas()
-    class_words, class_count = np.zeros(CLASSES, dtype=np.int64), np.zeros(CLASSES, dtype=np.int64)
-    class_words[by_class["_class"]], class_count[by_class["_class"]] = by_class["words"], by_class["n"]
-    np.subtract.at(class_words, classes[:SYMBOLS], 1)
+    by_class = counts.groupBy("_class").agg(F.sum("_n").alias("n")).toPandas()
+    class_count = np.zeros(CLASSES, dtype=np.int64)
+    class_count[by_class["_class"]] = by_class["n"]
     np.subtract.at(class_count, classes[:SYMBOLS], count[:SYMBOLS])
     symbol = np.where(np.arange(len(words)) < SYMBOLS, np.arange(len(words)), SYMBOLS + classes)
     own = np.zeros(SYMBOLS, dtype=np.int64)
     own[:len(count[:SYMBOLS])] = count[:SYMBOLS]
-    return Vocabulary({w: i for i, w in enumerate(words)}, count, symbol, class_words, class_count, np.concatenate([own, class_count]), int(total[0]), int(total[1]))
+    return Vocabulary({w: i for i, w in enumerate(words)}, count, symbol, np.concatenate([own, class_count]), int(total[0]), int(total[1]))
 
 
-SUMS = "_id long, _row long, _train boolean, n_tokens long, known long, base double, within double"
-ENCODED = f"{SUMS}, symbols binary, rare array<struct<word: binary, class: int, n: int>>"
+SUMS = "_id long, _row long, _train boolean, n_tokens long, known long, base double"
+ENCODED = f"{SUMS}, symbols binary, others binary, rare array<struct<word: binary, class: int, n: int>>"
 
 
 def encode(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Turn texts into symbols, with the sums that frequent words have in the scores.
 
     ``rows`` has _id, _row, _train and _text.  Words beyond the frequent ones are listed as rare.
+    ``others`` tells which words stand behind the classes in ``symbols``: the number of a frequent
+    one, or -1 and less for those listed.
     """
     shared = rows.sparkSession.sparkContext.broadcast(vocab)
     kind = pa.schema([
         ("_id", pa.int64()), ("_row", pa.int64()), ("_train", pa.bool_()), ("n_tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()),
-        ("within", pa.float64()), ("symbols", pa.binary()), ("rare", pa.list_(pa.struct([("word", pa.binary()), ("class", pa.int32()), ("n", pa.int32())]))),
+        ("symbols", pa.binary()), ("others", pa.binary()), ("rare", pa.list_(pa.struct([("word", pa.binary()), ("class", pa.int32()), ("n", pa.int32())]))),
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = shared.value
         base, find = vocab.base(vocab.count), vocab.index.get
-        within = np.where(vocab.symbol < SYMBOLS, 0.0, vocab.within(np.maximum(vocab.symbol - SYMBOLS, 0), vocab.count))
         for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
             out = []
             for *row, text in zip(*[batch.column(i).to_pylist() for i in range(3)], batch.column(3)):
@@ -139,9 +135,10 @@ def encode(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
                 rare = Counter(words[i] for i in missing.tolist())
                 classes = {w: word_class(w) for w in rare}
                 symbols[missing] = [SYMBOLS + classes[words[i]] for i in missing.tolist()]
-                known = at[at >= 0]
+                known, listed_at = at[at >= 0], {w: -1 - i for i, w in enumerate(rare)}
+                at[missing] = [listed_at[words[i]] for i in missing.tolist()]
                 listed = [{"word": w, "class": classes[w], "n": n} for w, n in rare.items()]
-                out.append((*row, len(words), len(known), base[known].sum(), within[known].sum(), symbols.astype("<u2").tobytes(), listed))
+                out.append((*row, len(words), len(known), base[known].sum(), symbols.astype("<u2").tobytes(), at[symbols >= SYMBOLS].astype("<i4").tobytes(), listed))
             yield pa.RecordBatch.from_arrays([pa.array(c, field.type) for c, field in zip(zip(*out), kind)], schema=kind)
 
     return rows.mapInArrow(run, ENCODED)
@@ -163,9 +160,9 @@ def first_model(symbol_count: np.ndarray, states: int) -> Model:
     return Model(even, even, 0.5 * np.eye(states) + 0.5 / states, emit / emit.sum(axis=0))
 
 
-def expected_counts(model: Model, runs: np.ndarray, lengths: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """One pass forward and one back over ``runs`` (padded, longest first): starts, all states, moves and emissions."""
-    n, width = runs.shape
+def state_shares(model: Model, runs: np.ndarray, lengths: np.ndarray, first: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """One pass forward and one back over ``runs`` (padded, longest first): each step's states, and moves."""
+    width = runs.shape[1]
     live = [int((lengths > t).sum()) for t in range(width)]
     emitted = [model.emit[runs[:live[t], t]] for t in range(width)]
     ahead: list[np.ndarray] = []
@@ -184,10 +181,30 @@ def expected_counts(model: Model, runs: np.ndarray, lengths: np.ndarray, first:
             back = np.ones((live[t], len(model.start)))
             back[:live[t + 1]] = weighed @ model.move.T
         shares[t] = ahead[t] * back
+    return shares, move * model.move
+
+
+def expected_counts(model: Model, runs: np.ndarray, lengths: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, all states, moves and emissions that ``model`` expects in ``runs`` (padded, longest first)."""
+    shares, move = state_shares(model, runs, lengths, first)
     share = np.concatenate(shares)
-    symbols = np.concatenate([runs[:live[t], t] for t in range(width)])
+    symbols = np.concatenate([runs[:len(some), t] for t, some in enumerate(shares)])
     emit = np.stack([np.bincount(symbols, weights=share[:, k], minlength=len(model.emit)) for k in range(share.shape[1])], axis=1)
-    return shares[0][first].sum(axis=0), share.sum(axis=0), move * model.move, emit
+    return shares[0][first].sum(axis=0), share.sum(axis=0), move, emit
+
+
+def padded_runs(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Cut texts into runs, longest first: symbols, lengths, whether a text starts there, and each symbol's place in all texts."""
+    flat, ends = np.concatenate(texts).astype(np.int64), np.cumsum([len(t) for t in texts])
+    begins = np.concatenate([np.arange(end - len(t), end, RUN) for t, end in zip(texts, ends)])
+    size = np.minimum(RUN, ends[np.searchsorted(ends, begins, side="right")] - begins)
+    first = np.isin(begins, ends - [len(t) for t in texts])
+    order = np.argsort(-size, kind="stable")
+    for at in range(0, len(order), 2048):
+        some = order[at:at + 2048]
+        place = begins[some, None] + np.arange(size[some[0]])
+        inside = np.arange(place.shape[1]) < size[some, None]
+        yield np.where(inside, flat[np.where(inside, place, 0)], 0), size[some], first[some], place
 
 
 def train_step(texts: DataFrame, model: Model) -> Model:
@@ -200,18 +217,8 @@ def train_step(texts: DataFrame, model: Model) -> Model:
         # Rows: symbols, then moves by state, then starts and all states.
         total = np.zeros((len(model.emit) + states + 2, states))
         for batch in batches:
-            runs, first = [], []
-            for data in batch["symbols"]:
-                symbols = np.frombuffer(data, dtype="<u2")
-                runs += [symbols[at:at + RUN] for at in range(0, len(symbols), RUN)]
-                first += [at == 0 for at in range(0, len(symbols), RUN)]
-            order = np.argsort([-len(r) for r in runs], kind="stable")
-            for at in range(0, len(order), 2048):
-                some = order[at:at + 2048]
-                lengths = np.array([len(runs[i]) for i in some])
-                padded = np.zeros((len(some), lengths[0]), dtype=np.int64)
-                padded[np.arange(lengths[0]) < lengths[:, None]] = np.concatenate([runs[i] for i in some])
-                start, inside, move, emit = expected_counts(model, padded, lengths, np.array([first[i] for i in some]))
+            for padded, lengths, first, _ in padded_runs([np.frombuffer(data, dtype="<u2") for data in batch["symbols"]]):
+                start, inside, move, emit = expected_counts(model, padded, lengths, first)
                 total += np.concatenate([emit, move, [start, inside]])
         used = np.flatnonzero(total.any(axis=1))
         yield pd.DataFrame(total[used], columns=names).assign(part=used)
@@ -226,17 +233,90 @@ def train_step(texts: DataFrame, model: Model) -> Model:
     return Model(start / start.sum(), inside / inside.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
 
-def log_likelihoods(model: Model, texts: list[np.ndarray]) -> np.ndarray:
-    """log10 of each symbol sequence's probability, by the forward recursion scaled at each step."""
+def word_states(texts: DataFrame, model: Model, vocab: Vocabulary) -> DataFrame:
+    """Return _word, _class, _at (number of a frequent word, else -1) and how often each state is expected to
+    emit the word (s0, s1, ...), for all words that aren't symbols of their own."""
+    context, states = texts.sparkSession.sparkContext, len(model.start)
+    shared, names = context.broadcast((model, list(vocab.index), vocab.symbol)), [f"s{k}" for k in range(states)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, frequent, symbol = shared.value
+
+        def rows(words: list[bytes], classes: list[int], at: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(classes, pa.int32()), pa.array(at, pa.int32()), *map(pa.array, sums.T.copy())], names=["_word", "_class", "_at", *names])
+
+        total = np.zeros((len(frequent), states))
+        for batch in (whole.slice(at, 2000) for whole in batches for at in range(0, whole.num_rows, 2000)):
+            symbols = [np.frombuffer(data.as_buffer(), dtype="<u2") for data in batch.column(0)]
+            rare: dict[bytes, int] = {}
+            classes, behind = [], []
+            for data, listed in zip(batch.column(1), batch.column(2).to_pylist()):
+                for r in listed:
+                    if r["word"] not in rare:
+                        rare[r["word"]] = len(rare)
+                        classes.append(r["class"])
+                at, numbers = np.frombuffer(data.as_buffer(), dtype="<i4"), np.array([rare[r["word"]] for r in listed], dtype=np.int64)
+                behind.append(np.where(at >= 0, at, len(frequent) + numbers[np.where(at < 0, -1 - at, 0)]) if len(numbers) else at)
+            flat = np.concatenate(symbols)
+            word = np.full(len(flat), -1, dtype=np.int64)
+            word[flat >= SYMBOLS] = np.concatenate(behind)
+            sums = np.zeros((len(frequent) + len(rare), states))
+            for padded, lengths, first, place in padded_runs(symbols):
+                shares, _ = state_shares(model, padded, lengths, first)
+                words, share = np.concatenate([word[place[:len(some), t]] for t, some in enumerate(shares)]), np.concatenate(shares)
+                for k in range(states):
+                    sums[:, k] += np.bincount(words[words >= 0], weights=share[words >= 0, k], minlength=len(sums))
+            total += sums[:len(frequent)]
+            yield rows(list(rare), classes, np.full(len(rare), -1), sums[len(frequent):])
+        used = np.flatnonzero(total.any(axis=1))
+        yield rows([frequent[i] for i in used], symbol[used] - SYMBOLS, used, total[used])
+
+    kind = "_word binary, _class int, _at int, " + ", ".join(f"{c} double" for c in names)
+    return texts.select("symbols", "others", "rare").mapInArrow(run, kind).groupBy("_word", "_class", "_at").agg(*[F.sum(c).alias(c) for c in names])
+
+
+@dataclass
+class ClassShares:
+    """What share of its class a word has in each state; with all unseen words of a class, they add up to 1."""
+
+    like: np.ndarray  # classes x states: how a class is spread over states
+    total: np.ndarray
+
+    def of(self, classes: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """``seen`` has how often each state is expected to emit the words; all unseen words of a class together are half a word."""
+        count = seen.sum(axis=1, keepdims=True)
+        return (count + 0.5) * (seen + LIKE_CLASS * self.like[classes]) / (count + LIKE_CLASS) / self.total[classes]
+
+
+def class_shares(words: DataFrame, states: int) -> ClassShares:
+    names = [f"s{k}" for k in range(states)]
+    count = sum((F.col(c) for c in names), F.lit(0.0))
+    weight = (count + 0.5) / (count + LIKE_CLASS)
+    sums = words.groupBy("_class").agg(F.sum(weight).alias("w"), *[F.sum(c).alias(c) for c in names], *[F.sum(weight * F.col(c)).alias(f"w{c}") for c in names]).toPandas()
+    seen, weighed, weights = np.zeros((CLASSES, states)), np.zeros((CLASSES, states)), np.zeros((CLASSES, 1))
+    at = sums["_class"].to_numpy(dtype=np.int64)
+    seen[at], weighed[at], weights[at] = sums[names], sums[[f"w{c}" for c in names]], sums[["w"]]
+    like = (seen + 0.01) / (seen + 0.01).sum(axis=1, keepdims=True)
+    return ClassShares(like, weighed + like * (LIKE_CLASS * weights + 0.5))
+
+
+def log_likelihoods(model: Model, texts: list[np.ndarray], shares: list[np.ndarray] | None = None) -> np.ndarray:
+    """log10 of each symbol sequence's probability, by the forward recursion scaled at each step.
+
+    ``shares`` has, for each symbol of a text that is a class, the word's share of it by state.
+    """
     order = np.argsort([-len(t) for t in texts], kind="stable")
     lengths = np.array([len(texts[i]) for i in order])
     begins, flat = np.cumsum(lengths) - lengths, np.concatenate([texts[i] for i in order]).astype(np.int64)
+    emitted = model.emit[flat]
+    if shares is not None:
+        emitted[flat >= SYMBOLS] *= np.concatenate([shares[i] for i in order])
     total, now = np.zeros(len(texts)), np.tile(model.start, (len(texts), 1))
     live = len(texts) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), side="right")
     for t, n in enumerate(live.tolist()):
         if t:
             now = now[:n] @ model.move
-        now = now * model.emit[flat[begins[:n] + t]]
+        now = now * emitted[begins[:n] + t]
         scale = now.sum(axis=1)
         total[:n] += np.log10(scale)
         now /= scale[:, None]
@@ -263,38 +343,51 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, train: Column, stat
     for _ in range(iterations):
         model = train_step(texts.where("_train"), model)
 
-    rare = texts.select("_row", F.explode("rare").alias("r")).select("_row", "r.*").join(counts.select(F.col("_word").alias("word"), "_n"), "word", "left")
-    rare = rare_sums(rare.select("_row", "class", "n", F.coalesce("_n", F.lit(0)).alias("count")), vocab)
-    rare = rare.groupBy("_row").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "within")])
-    total = lambda c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0))
-    return sequence_scores(texts, model).join(rare, "_row", "left").select(
-        F.col("_id").alias(id_col), (~F.col("_train")).alias("held_out"), "n_tokens", total("known").cast("long").alias("n_known"),
-        F.lit(vocab.tokens).cast("long").alias("train_tokens"), total("base").alias("base_score"), (F.col("sequence") + total("within")).alias("score"),
+    # How often states emit the words behind the classes: few are sent to every task, the others joined.
+    words, names = stored(word_states(texts.where("_train"), model, vocab), "lm-states"), [f"s{k}" for k in range(states)]
+    within, frequent = class_shares(words, states), words.where("_at >= 0").select("_class", "_at", *names).toPandas()
+    known = np.ones((len(vocab.count), states), dtype=np.float32)
+    known[frequent["_at"].to_numpy(dtype=np.int64)] = within.of(frequent["_class"].to_numpy(dtype=np.int64), frequent[names].to_numpy(dtype=np.float64))
+
+    rare = texts.select("_row", F.posexplode("rare").alias("place", "r")).select("_row", "place", "r.*")
+    rare = rare.join(words.where("_at < 0").select(F.col("_word").alias("word"), F.array(*[F.col(c).cast("float") for c in names]).alias("seen")), "word", "left")
+    rare = rare.groupBy("_row").agg(F.collect_list(F.struct("place", "class", "n", "seen")).alias("rare"))
+    scored = sequence_scores(texts.drop("rare").join(rare, "_row", "left"), model, vocab, within, known)
+    return scored.select(
+        F.col("_id").alias(id_col), (~F.col("_train")).alias("held_out"), "n_tokens", F.col("known").alias("n_known"),
+        F.lit(vocab.tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), F.col("sequence").alias("score"),
     )
 
 
-def rare_sums(rare: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """What each row's rare words (class, n times, count in training) add to its sums."""
-    shared = rare.sparkSession.sparkContext.broadcast(vocab)
+def sequence_scores(texts: DataFrame, model: Model, vocab: Vocabulary, within: ClassShares, known: np.ndarray) -> DataFrame:
+    """Add sequence, the log10 probability of a text's words, and what its rare words add to known and base.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, classes, n, count = (batch.column(i).to_numpy() for i in range(4))
-            sums = n * (count > 0), n * shared.value.base(count), n * shared.value.within(classes, count)
-            yield pa.RecordBatch.from_arrays([pa.array(row), *map(pa.array, sums)], names=["_row", "known", "base", "within"])
-
-    return rare.select("_row", F.col("class").cast("long"), F.col("n").cast("long"), F.col("count").cast("long")).mapInArrow(run, "_row long, known long, base double, within double")
-
-
-def sequence_scores(texts: DataFrame, model: Model) -> DataFrame:
-    """Add sequence, the log10 probability of a text's symbols."""
-    shared, columns = texts.sparkSession.sparkContext.broadcast(model), [c.split()[0] for c in SUMS.split(", ")]
+    ``known`` has the frequent words' shares of their classes.
+    """
+    states = len(model.start)
+    few = Vocabulary({}, *[np.zeros(0)] * 3, vocab.words, vocab.tokens)
+    shared, columns = texts.sparkSession.sparkContext.broadcast((model, few, within, known)), [c.split()[0] for c in SUMS.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                symbols = [np.frombuffer(data.as_buffer(), dtype="<u2") for data in batch.column(len(columns))]
-                scores = log_likelihoods(shared.value, symbols)
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], names=[*columns, "sequence"])
-
-    return texts.select(*columns, "symbols").mapInArrow(run, f"{SUMS}, sequence double")
+        model, vocab, within, frequent = shared.value
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
+            symbols, others = ([np.frombuffer(data.as_buffer(), dtype=kind) for data in batch.column(len(columns) + i)] for i, kind in enumerate(("<u2", "<i4")))
+            # All rare words of the batch in one go; ``begins`` tells where a text's words are.
+            lists = batch.column(len(columns) + 2)
+            rare, sizes = lists.flatten(), np.array(lists.value_lengths().fill_null(0))
+            place, classes, n = (np.asarray(rare.field(i)).astype(np.int64) for i in range(3))
+            seen = np.zeros((len(rare), states))
+            seen[np.asarray(rare.field(3).is_valid().to_numpy(zero_copy_only=False))] = np.asarray(rare.field(3).flatten()).reshape(-1, states)
+            row, begins, count = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes, np.rint(seen.sum(axis=1))
+            share = np.empty((len(rare), states))
+            share[begins[row] + place] = within.of(classes, seen)
+            shares = []
+            for at, begin in zip(others, begins):
+                shares.append(np.empty((len(at), states)))
+                shares[-1][at >= 0] = frequent[at[at >= 0]]
+                shares[-1][at < 0] = share[begin - 1 - at[at < 0]]
+            more = np.bincount(row, weights=n * (count > 0), minlength=len(sizes)).astype(np.int64), np.bincount(row, weights=n * vocab.base(count), minlength=len(sizes))
+            sums = [np.asarray(batch.column(columns.index(c))) + m for c, m in zip(("known", "base"), more)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], *map(pa.array, sums), pa.array(log_likelihoods(model, symbols, shares))], names=[*columns, "sequence"])
+
+    return texts.select(*columns, "symbols", "others", "rare").mapInArrow(run, f"{SUMS}, sequence double")

@@ -274,6 +274,18 @@ def test_language_model(documents, no_documents, monkeypatch):
     assert score_texts(no_documents, "doc_id", "text", train).count() == 0
 
 
+def test_rare_words_have_states_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(hmm, "FREQUENT", 30)
+    # Made-up words: "redabc" and "wetabc" end alike and are equally frequent, but keep to texts of their own kind.
+    kinds = [([f"{c}{i}" for i in range(12)], word) for c, word in (("p", "redabc"), ("q", "wetabc"))]
+    random = np.random.default_rng(3)
+    rows = [(i, " ".join([*random.choice(kinds[i % 2][0], 15), *[kinds[i % 2][1]] * (i % 20 < 2), *random.choice(kinds[i % 2][0], 15)])) for i in range(400)]
+    rows += [(1000 + i, " ".join([*kinds[0][0], word, *kinds[0][0]])) for i, (_, word) in enumerate(kinds)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = {r["doc_id"]: r for r in score_texts(docs, "doc_id", "text", F.col("doc_id") < 1000, iterations=10).collect()}
+    assert out[1000]["base_score"] == pytest.approx(out[1001]["base_score"]) and out[1000]["score"] > out[1001]["score"] + 0.1
+
+
 def test_forward_recursion_sums_over_all_state_paths():
     random = np.random.default_rng(4)
     share = lambda *shape: (x := random.random(shape)) / x.sum(axis=-1, keepdims=True)
