@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from acctflow.llm.common import table
 from acctflow.llm.hmm import score_texts
+from acctflow.llm.lexical_search import search
 from acctflow.llm.license_texts import TEMPLATES
 from acctflow.llm.licenses import scan_licenses
 from acctflow.llm.line_dedup import remove_repeated_lines
@@ -16,6 +17,7 @@ from acctflow.llm.mixing import mix_sources
 from acctflow.llm.neighbours import nearest
 from acctflow.llm.packing import pack_documents
 from acctflow.llm.quality import judge
+from acctflow.llm.resampling import resample
 from acctflow.llm.sharding import shard_rows
 from acctflow.llm.simhash import near_duplicates
 from acctflow.llm.url_filter import host_path_rule, judge_urls, pattern_rule, rule_table
@@ -90,3 +92,13 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents by a model that learns from four fifths of them."""
     train = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 1
     return score_texts(table(spark, folder, "documents"), "doc_id", "text", train)
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the twentieth of the documents that is most like the benchmark's texts, with some luck."""
+    return resample(table(spark, folder, "documents"), "doc_id", "text", table(spark, folder, "benchmark"), "text")
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 documents that hold most of each benchmark item's words."""
+    return search(table(spark, folder, "documents"), "doc_id", "text", table(spark, folder, "benchmark"), "item_id", "text")
