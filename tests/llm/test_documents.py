@@ -98,6 +98,45 @@ def components(prints, max_bits):
     return root
 
 
+def without_passages(docs, min_words):
+    """Lines go if they are in a run of lines with words that an earlier document has as well."""
+    split = {i: (text or "").split("\n") for i, text in docs.items()}
+    full = {i: [k for k, line in enumerate(lines) if words(line)] for i, lines in split.items()}
+    out = {}
+    for i, lines in split.items():
+        gone = set()
+        for j in (j for j in docs if j < i):
+            for a in range(len(full[i])):
+                for b in range(len(full[j])):
+                    n = 0
+                    while a + n < len(full[i]) and b + n < len(full[j]) and lines[full[i][a + n]] == split[j][full[j][b + n]]:
+                        n += 1
+                    if sum(len(words(lines[k])) for k in full[i][a:a + n]) >= min_words:
+                        gone |= set(range(a, a + n))
+        at = {full[i][k] for k in gone} | {k for a in gone if a + 1 in gone for k in range(full[i][a], full[i][a + 1])}
+        out[i] = docs[i] if docs[i] is None else "\n".join(line for k, line in enumerate(lines) if k not in at)
+    return out
+
+
+def test_passages_found_by_comparing_all_lines(spark):
+    # Made up of few different lines, so that documents share many runs, some of them short, some only in part.
+    random = np.random.default_rng(5)
+    lines = [prose(i, int(n), 100) for i, n in enumerate(random.integers(1, 30, 12))] + ["", " "]
+    docs = {i: "\n".join(lines[min(k, 13)] for k in random.integers(0, 16, random.integers(0, 25))) for i in range(80)}
+    docs |= {100: docs[50], 101: docs[50], 102: None, 103: "\n".join(docs[i] for i in range(20, 30)), 104: prose(1, 70, 100) + "\n" + docs[3], 105: prose(1, 70, 100)}
+    rows = spark.createDataFrame(list(docs.items()), "doc_id long, text string").repartition(7)
+    out = {r["doc_id"]: r["text"] for r in remove_repeated_lines(rows, "doc_id", "text").collect()}
+    wanted = without_passages(docs, 50)
+    assert out == wanted and sum(wanted[i] != docs[i] for i in docs) > 20
+
+
+def test_text_that_stands_nowhere_else_as_a_whole_stays(spark):
+    a, b, c, d = (prose(i, 20, 100) for i in range(4))
+    docs = {1: f"{a}\n{b}", 2: f"{b}\n{c}", 3: f"{c}\n{d}", 4: f"{a}\n{b}\n{c}\n{d}"}
+    out = remove_repeated_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), "doc_id", "text")
+    assert {r["doc_id"]: r["text"] for r in out.collect()} == docs
+
+
 def test_near_duplicates(documents, no_documents):
     rows = near_duplicates(documents, "doc_id", "text", 3, 2).collect()
     prints = {i: fingerprint(t) for i, t in TEXTS.items()}
