@@ -181,9 +181,11 @@ def search_some(docs: DataFrame, queries: Queries, k: int) -> DataFrame:
 
     holding = vectors.where(F.size("terms") > 0)
     measured = with_lengths(holding, queries.weight, n_docs, max(n_words, 1))
-    buckets = stored(measured.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length")), "search-buckets")
+    # Copies are equally long; their ids spread them over several buckets.
+    buckets = stored(measured.repartitionByRange(F.desc("length"), "_id").sortWithinPartitions(F.desc("length")), "search-buckets")
     cut = (buckets.approxQuantile("length", [1 - FIRST], 0.01) or [0.0])[0]
-    first = stored(best_rows(search_buckets(buckets.where(F.col("length") >= cut), queries, np.zeros(len(queries.ids), dtype=np.int64), k), k), "search-first")
+    longest = buckets.where(F.col("length") >= cut).repartition("_id").sortWithinPartitions(F.desc("length"))
+    first = stored(best_rows(search_buckets(longest, queries, np.zeros(len(queries.ids), dtype=np.int64), k), k), "search-first")
     limits = np.zeros(len(queries.ids), dtype=np.int64)
     for query, score in first.where(F.col("rank") == k).select("_query", "score").collect():
         limits[query] = score

@@ -8,7 +8,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +46,7 @@ class WordIds(dict):
 @lru_cache(maxsize=1)
 def word_ids(tokenizer_json: str) -> WordIds:
     """The ids that this process already knows; tasks that follow one another share them."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    return WordIds(tokenizer)
+    return WordIds(Tokenizer.from_str(tokenizer_json))
 
 
 def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer_json: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -124,29 +121,32 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     lower bound certifies its number of sequences.  A certified group keeps its sequences,
     but for the least filled one; any other group keeps only full ones.  All other pieces are
     exchanged and packed again in fewer groups, until a single group has packed them.
-    Offsets are gapless from 0.  Repeated rows are packed as often as they come.
+    Offsets are gapless from 0.  Repeated rows are packed as often as they come.  Ids may be null.
     """
-    done, rest = [], stored(pieces, "pack-pieces")
+    # Rows are dealt by numbers of their own, as many may share an id or have none.
+    done, rest = [], stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pack-pieces")
+    columns = rest.columns
     for turn in range(MAX_ROUNDS):
         groups = max(1, -(-rest.count() // group_pieces))
         last = groups == 1 or turn == MAX_ROUNDS - 1
 
-        def run(rows: pd.DataFrame) -> pd.DataFrame:
+        def run(rows: pa.Table) -> pa.Table:
             lengths = rows["length"].to_numpy()
             bins, offsets, free = best_fit(lengths, capacity)
             again = free > 0
             if len(free) == fewest_bins(lengths, capacity):
                 again = np.arange(len(free)) == (free.argmax() if free.any() else -1)
-            first = (turn << 56) + (int(rows["_group"].iloc[0]) << 24)
-            return rows.drop(columns="_group").assign(sequence_id=first + bins, offset=offsets, _again=again[bins] & (not last))
+            first = (turn << 56) + (rows["_group"][0].as_py() << 24)
+            places = {"sequence_id": first + bins, "offset": offsets, "_again": again[bins] & (not last)}
+            return pa.table(dict(zip(columns, rows.select(columns).columns)) | {name: pa.array(place) for name, place in places.items()})
 
-        group = F.pmod(F.xxhash64("_id", "piece", F.lit(turn)), F.lit(groups))
-        packed = rest.withColumn("_group", group).groupBy("_group").applyInPandas(run, f"{PIECES}, sequence_id long, offset long, _again boolean")
+        group = F.pmod(F.xxhash64("_row", F.lit(turn)), F.lit(groups))
+        packed = rest.withColumn("_group", group).groupBy("_group").applyInArrow(run, f"{PIECES}, _row long, sequence_id long, offset long, _again boolean")
         packed = stored(packed, "pack-round")
-        done.append(packed.where("not _again").drop("_again"))
+        done.append(packed.where("not _again").drop("_again", "_row"))
         if last:
             break
-        rest = packed.where("_again").select("_id", "piece", "start", "length", "ids_crc32")
+        rest = packed.where("_again").select(columns)
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)

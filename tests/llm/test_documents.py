@@ -212,6 +212,24 @@ def test_packing(documents, no_documents):
     assert pack_documents(no_documents, "doc_id", "text", path).count() == 0
 
 
+def test_ids_and_special_tokens_stay_as_they_are(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made up: names of special tokens within texts, ids that a double can't hold, and rows without an id.
+    docs = [(2 ** 60 + 1, "a <|endoftext|> b"), (2 ** 60 + 3, "x<|startoftext|>y\t<|ENDOFTEXT|>"), *[(None, "same text")] * 50, (None, None)]
+    rows = pack_documents(spark.createDataFrame(docs, "doc_id long, text string"), "doc_id", "text", path, capacity=16).collect()
+    tokenizer = Tokenizer.from_file(path)
+    want = [(i, zlib.crc32(np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1], dtype="<u4").tobytes())) for i, t in docs]
+    assert collections.Counter((r["doc_id"], r["ids_crc32"]) for r in rows) == collections.Counter(want)
+
+
+def test_rows_without_ids_spread_over_groups(spark):
+    rows = spark.createDataFrame([(None, 0, 0, 60, 0)] * 400, "_id long, piece int, start long, length long, ids_crc32 long")
+    packed = pack(rows, capacity=100, group_pieces=50).toPandas()
+    assert len(packed) == 400 and packed["sequence_id"].nunique() == 400
+    groups = packed["sequence_id"][packed["sequence_id"] < 2 ** 56] // 2 ** 24
+    assert groups.nunique() == 8
+
+
 def test_exchange_between_groups(spark):
     random = np.random.default_rng(2)
     lengths = random.integers(1, 101, 600)
