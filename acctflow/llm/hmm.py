@@ -6,10 +6,12 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,11 @@ def word_class(word: bytes) -> int:
     return zlib.crc32(word[-3:]) % CLASSES
 
 
+def word_number(word: bytes) -> int:
+    """The number by which a rare word is known where it is shuffled."""
+    return int.from_bytes(xxhash.xxh64_digest(word, 42), "big", signed=True)
+
+
 def tokens_of(text: str | None) -> list[bytes]:
     """A-Z in lower case, split at ASCII white space, with one end."""
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
@@ -106,7 +113,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 SUMS = "_id long, _row long, _train boolean, n_tokens long, known long, base double"
-ENCODED = f"{SUMS}, symbols binary, others binary, rare array<struct<word: binary, class: int, n: int>>"
+ENCODED = f"{SUMS}, symbols binary, others binary, rare array<struct<word: long, class: int, n: int>>"
 
 
 def encode(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
@@ -119,7 +126,7 @@ def encode(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(vocab)
     kind = pa.schema([
         ("_id", pa.int64()), ("_row", pa.int64()), ("_train", pa.bool_()), ("n_tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()),
-        ("symbols", pa.binary()), ("others", pa.binary()), ("rare", pa.list_(pa.struct([("word", pa.binary()), ("class", pa.int32()), ("n", pa.int32())]))),
+        ("symbols", pa.binary()), ("others", pa.binary()), ("rare", pa.list_(pa.struct([("word", pa.int64()), ("class", pa.int32()), ("n", pa.int32())]))),
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +144,7 @@ def encode(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
                 symbols[missing] = [SYMBOLS + classes[words[i]] for i in missing.tolist()]
                 known, listed_at = at[at >= 0], {w: -1 - i for i, w in enumerate(rare)}
                 at[missing] = [listed_at[words[i]] for i in missing.tolist()]
-                listed = [{"word": w, "class": classes[w], "n": n} for w, n in rare.items()]
+                listed = [{"word": word_number(w), "class": classes[w], "n": n} for w, n in rare.items()]
                 out.append((*row, len(words), len(known), base[known].sum(), symbols.astype("<u2").tobytes(), at[symbols >= SYMBOLS].astype("<i4").tobytes(), listed))
             yield pa.RecordBatch.from_arrays([pa.array(c, field.type) for c, field in zip(zip(*out), kind)], schema=kind)
 
@@ -233,22 +240,47 @@ def train_step(texts: DataFrame, model: Model) -> Model:
     return Model(start / start.sum(), inside / inside.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
 
+def packed(share: np.ndarray) -> np.ndarray:
+    """Rows of shares as longs, in 255ths: eight states to a long, which shuffles at an eighth of the size."""
+    places = np.zeros((len(share), -(-share.shape[1] // 8) * 8), dtype=np.uint8)
+    places[:, :share.shape[1]] = np.rint(255 * share)
+    return places.view("<i8")
+
+
+def unpacked(longs: np.ndarray, states: int) -> np.ndarray:
+    return np.ascontiguousarray(longs, dtype="<i8").view(np.uint8)[:, :states] / 255
+
+
+def packs(states: int) -> list[str]:
+    return [f"p{i}" for i in range(-(-states // 8))]
+
+
+def share_of(state: int) -> Column:
+    """The share of a state, from the packed columns."""
+    return F.shiftright(f"p{state // 8}", 8 * (state % 8)).bitwiseAND(F.lit(255)) / 255
+
+
 def word_states(texts: DataFrame, model: Model, vocab: Vocabulary) -> DataFrame:
-    """Return _word, _class, _at (number of a frequent word, else -1) and how often each state is expected to
-    emit the word (s0, s1, ...), for all words that aren't symbols of their own."""
+    """Return _word, _class, _at (number of a frequent word, else -1), _n (how often it was seen) and the share of
+    these that each state is expected to emit, packed, for all words that aren't symbols of their own."""
     context, states = texts.sparkSession.sparkContext, len(model.start)
-    shared, names = context.broadcast((model, list(vocab.index), vocab.symbol)), [f"s{k}" for k in range(states)]
+    shared, names = context.broadcast((model, len(vocab.index), vocab.symbol)), packs(states)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, frequent, symbol = shared.value
 
-        def rows(words: list[bytes], classes: list[int], at: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(classes, pa.int32()), pa.array(at, pa.int32()), *map(pa.array, sums.T.copy())], names=["_word", "_class", "_at", *names])
+        def rows(words: list[int] | np.ndarray, classes: list[int] | np.ndarray, at: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+            count = sums.sum(axis=1)
+            longs = packed(sums / np.maximum(count, 1e-9)[:, None])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.int64()), pa.array(classes, pa.int32()), pa.array(at, pa.int32()), pa.array(np.rint(count).astype(np.int64)), *map(pa.array, longs.T.copy())],
+                names=["_word", "_class", "_at", "_n", *names],
+            )
 
-        total = np.zeros((len(frequent), states))
+        total = np.zeros((frequent, states))
         for batch in (whole.slice(at, 2000) for whole in batches for at in range(0, whole.num_rows, 2000)):
             symbols = [np.frombuffer(data.as_buffer(), dtype="<u2") for data in batch.column(0)]
-            rare: dict[bytes, int] = {}
+            rare: dict[int, int] = {}
             classes, behind = [], []
             for data, listed in zip(batch.column(1), batch.column(2).to_pylist()):
                 for r in listed:
@@ -256,23 +288,27 @@ def word_states(texts: DataFrame, model: Model, vocab: Vocabulary) -> DataFrame:
                         rare[r["word"]] = len(rare)
                         classes.append(r["class"])
                 at, numbers = np.frombuffer(data.as_buffer(), dtype="<i4"), np.array([rare[r["word"]] for r in listed], dtype=np.int64)
-                behind.append(np.where(at >= 0, at, len(frequent) + numbers[np.where(at < 0, -1 - at, 0)]) if len(numbers) else at)
+                behind.append(np.where(at >= 0, at, frequent + numbers[np.where(at < 0, -1 - at, 0)]) if len(numbers) else at)
             flat = np.concatenate(symbols)
             word = np.full(len(flat), -1, dtype=np.int64)
             word[flat >= SYMBOLS] = np.concatenate(behind)
-            sums = np.zeros((len(frequent) + len(rare), states))
+            sums = np.zeros((frequent + len(rare), states))
             for padded, lengths, first, place in padded_runs(symbols):
                 shares, _ = state_shares(model, padded, lengths, first)
                 words, share = np.concatenate([word[place[:len(some), t]] for t, some in enumerate(shares)]), np.concatenate(shares)
                 for k in range(states):
                     sums[:, k] += np.bincount(words[words >= 0], weights=share[words >= 0, k], minlength=len(sums))
-            total += sums[:len(frequent)]
-            yield rows(list(rare), classes, np.full(len(rare), -1), sums[len(frequent):])
+            total += sums[:frequent]
+            yield rows(list(rare), classes, np.full(len(rare), -1), sums[frequent:])
         used = np.flatnonzero(total.any(axis=1))
-        yield rows([frequent[i] for i in used], symbol[used] - SYMBOLS, used, total[used])
+        yield rows(used, symbol[used] - SYMBOLS, used, total[used])
 
-    kind = "_word binary, _class int, _at int, " + ", ".join(f"{c} double" for c in names)
-    return texts.select("symbols", "others", "rare").mapInArrow(run, kind).groupBy("_word", "_class", "_at").agg(*[F.sum(c).alias(c) for c in names])
+    kind = "_word long, _class int, _at int, _n long, " + ", ".join(f"{c} long" for c in names)
+    # Rows are dealt by word while they are small, and summed only then.
+    parts = texts.select("symbols", "others", "rare").mapInArrow(run, kind).repartition("_word")
+    sums = parts.groupBy("_word", "_class", "_at").agg(F.sum("_n").alias("_n"), *[F.sum(F.col("_n") * share_of(k)).alias(f"s{k}") for k in range(states)])
+    eighths = [F.shiftleft(F.round(255 * F.col(f"s{k}") / F.greatest("_n", F.lit(1))).cast("long"), 8 * (k % 8)) for k in range(states)]
+    return sums.select("_word", "_class", "_at", "_n", *[reduce(Column.bitwiseOR, eighths[8 * i:8 * i + 8]).alias(c) for i, c in enumerate(names)])
 
 
 @dataclass
@@ -282,17 +318,18 @@ class ClassShares:
     like: np.ndarray  # classes x states: how a class is spread over states
     total: np.ndarray
 
-    def of(self, classes: np.ndarray, seen: np.ndarray) -> np.ndarray:
-        """``seen`` has how often each state is expected to emit the words; all unseen words of a class together are half a word."""
-        count = seen.sum(axis=1, keepdims=True)
+    def of(self, classes: np.ndarray, count: np.ndarray, share: np.ndarray) -> np.ndarray:
+        """``share`` has the states' shares in the ``count`` times that words were seen; all unseen words of a class together are half a word."""
+        count = count[:, None]
+        seen = count * share
         return (count + 0.5) * (seen + LIKE_CLASS * self.like[classes]) / (count + LIKE_CLASS) / self.total[classes]
 
 
 def class_shares(words: DataFrame, states: int) -> ClassShares:
-    names = [f"s{k}" for k in range(states)]
-    count = sum((F.col(c) for c in names), F.lit(0.0))
+    names, count = [f"s{k}" for k in range(states)], F.col("_n")
     weight = (count + 0.5) / (count + LIKE_CLASS)
-    sums = words.groupBy("_class").agg(F.sum(weight).alias("w"), *[F.sum(c).alias(c) for c in names], *[F.sum(weight * F.col(c)).alias(f"w{c}") for c in names]).toPandas()
+    seen = {c: count * share_of(k) for k, c in enumerate(names)}
+    sums = words.groupBy("_class").agg(F.sum(weight).alias("w"), *[F.sum(s).alias(c) for c, s in seen.items()], *[F.sum(weight * s).alias(f"w{c}") for c, s in seen.items()]).toPandas()
     seen, weighed, weights = np.zeros((CLASSES, states)), np.zeros((CLASSES, states)), np.zeros((CLASSES, 1))
     at = sums["_class"].to_numpy(dtype=np.int64)
     seen[at], weighed[at], weights[at] = sums[names], sums[[f"w{c}" for c in names]], sums[["w"]]
@@ -344,14 +381,14 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, train: Column, stat
         model = train_step(texts.where("_train"), model)
 
     # How often states emit the words behind the classes: few are sent to every task, the others joined.
-    words, names = stored(word_states(texts.where("_train"), model, vocab), "lm-states"), [f"s{k}" for k in range(states)]
-    within, frequent = class_shares(words, states), words.where("_at >= 0").select("_class", "_at", *names).toPandas()
+    words, names = stored(word_states(texts.where("_train"), model, vocab), "lm-states"), packs(states)
+    within, frequent = class_shares(words, states), words.where("_at >= 0").select("_class", "_at", "_n", *names).toPandas()
     known = np.ones((len(vocab.count), states), dtype=np.float32)
-    known[frequent["_at"].to_numpy(dtype=np.int64)] = within.of(frequent["_class"].to_numpy(dtype=np.int64), frequent[names].to_numpy(dtype=np.float64))
+    known[frequent["_at"].to_numpy(dtype=np.int64)] = within.of(*(frequent[c].to_numpy(dtype=np.int64) for c in ("_class", "_n")), unpacked(frequent[names].to_numpy(), states))
 
     rare = texts.select("_row", F.posexplode("rare").alias("place", "r")).select("_row", "place", "r.*")
-    rare = rare.join(words.where("_at < 0").select(F.col("_word").alias("word"), F.array(*[F.col(c).cast("float") for c in names]).alias("seen")), "word", "left")
-    rare = rare.groupBy("_row").agg(F.collect_list(F.struct("place", "class", "n", "seen")).alias("rare"))
+    rare = rare.select("_row", "word", F.struct(F.col("place"), "class", "n").alias("r")).join(words.where("_at < 0").select(F.col("_word").alias("word"), F.col("_n").alias("seen"), *names), "word", "left")
+    rare = rare.groupBy("_row").agg(F.collect_list(F.struct("r.place", "r.class", "r.n", "seen", *names)).alias("rare"))
     scored = sequence_scores(texts.drop("rare").join(rare, "_row", "left"), model, vocab, within, known)
     return scored.select(
         F.col("_id").alias(id_col), (~F.col("_train")).alias("held_out"), "n_tokens", F.col("known").alias("n_known"),
@@ -375,12 +412,10 @@ def sequence_scores(texts: DataFrame, model: Model, vocab: Vocabulary, within: C
             # All rare words of the batch in one go; ``begins`` tells where a text's words are.
             lists = batch.column(len(columns) + 2)
             rare, sizes = lists.flatten(), np.array(lists.value_lengths().fill_null(0))
-            place, classes, n = (np.asarray(rare.field(i)).astype(np.int64) for i in range(3))
-            seen = np.zeros((len(rare), states))
-            seen[np.asarray(rare.field(3).is_valid().to_numpy(zero_copy_only=False))] = np.asarray(rare.field(3).flatten()).reshape(-1, states)
-            row, begins, count = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes, np.rint(seen.sum(axis=1))
+            place, classes, n, count, *longs = (np.asarray(rare.field(i).fill_null(0)).astype(np.int64) for i in range(rare.type.num_fields))
+            row, begins = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
             share = np.empty((len(rare), states))
-            share[begins[row] + place] = within.of(classes, seen)
+            share[begins[row] + place] = within.of(classes, count, unpacked(np.stack(longs, axis=1), states))
             shares = []
             for at, begin in zip(others, begins):
                 shares.append(np.empty((len(at), states)))

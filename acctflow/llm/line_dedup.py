@@ -12,9 +12,9 @@ MIN_WORDS = 50
 
 
 def word_lines(text: str) -> Column:
-    """The lines of a text that have words, as structs: at (number of the line, from 0), text."""
-    numbered = F.transform(F.split(text, "\n", -1), lambda line, at: F.struct(at.alias("at"), line.alias("text")))
-    return F.filter(numbered, lambda line: F.size(words_of(line["text"])) > 0)
+    """The lines of a text that have words, as structs: at (number of the line, from 0), text, words (how many)."""
+    numbered = F.transform(F.split(text, "\n", -1), lambda line, at: F.struct(at.alias("at"), line.alias("text"), F.size(words_of(line)).alias("words")))
+    return F.filter(numbered, lambda line: line["words"] > 0)
 
 
 def chunk_length(counts: Column, min_words: int) -> Column:
@@ -31,8 +31,8 @@ def chunks(texts: DataFrame, min_words: int) -> DataFrame:
     back from any line in the same way.  Its hash is taken over the hashes of its lines.  So a passage of
     ``min_words`` or more is made up of the same chunks wherever it stands.
     """
-    lines = texts.select("_id", F.transform(word_lines("_text"), lambda line: F.struct(F.xxhash64(line["text"]).alias("h"), F.size(words_of(line["text"])).alias("w"))).alias("_lines"))
-    lines = lines.select("_id", F.col("_lines.h").alias("_hashes"), F.col("_lines.w").alias("_words"))
+    lines = texts.select("_id", word_lines("_text").alias("_lines"))
+    lines = lines.select("_id", F.transform("_lines", lambda line: F.xxhash64(line["text"])).alias("_hashes"), F.col("_lines.words").alias("_words"))
 
     # No chunk is longer than min_words lines, as each line has a word.
     def onward(_: Column, i: Column) -> Column:
