@@ -33,8 +33,8 @@ from acctflow.sources.topic import dedupe_messages
 TEXT_FIELDS = ("id", "sign", "accountNumber", "libelle")
 KNOWN_KEYS = S.OPERATION_FIELDS
 NON_FINITE_TEXT = ("NaN", "Infinity", "-Infinity")
-# Largest epoch-millisecond value accepted for a date (9999-12-31T23:59:59.999).
-MAX_EPOCH_MILLIS = 253402300799999
+# Largest epoch-millisecond value that a timestamp can hold, in microseconds.
+MAX_EPOCH_MILLIS = 9223372036854775
 
 REASONS = ("null_payload", "malformed", "unknown_key", "bad_value", "missing_date")
 

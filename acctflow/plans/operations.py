@@ -22,6 +22,7 @@ from acctflow.operators.feature_store import FeatureStore
 from acctflow.operators.trailing import result_col, trailing_sums
 from acctflow.session import materialize, new_work_dir, written
 from acctflow.sinks.bulk import write_bulk_file
+from acctflow.sinks.keyed_table import KeyedTable
 from acctflow.sources.tables import read_table
 from acctflow.sources.topic import dedupe_messages, raw_topic_view
 
@@ -200,7 +201,7 @@ def horizon_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- arrival order (the streaming semantics)
 
-# Largest number of messages enriched together; bigger topics are enriched slice by slice.
+# Messages that a feature store takes in one batch.
 MAX_MESSAGES_PER_SLICE = 20_000_000
 
 
@@ -227,21 +228,9 @@ def arrival_slices(messages: DataFrame, max_messages: int) -> list[tuple[int, in
 
 
 def enrich_in_arrival_order(history_rows: DataFrame, messages: DataFrame, *, anchor: str = "date",
-                            own_amount_sums: bool = False,
-                            max_messages: int = MAX_MESSAGES_PER_SLICE) -> DataFrame:
-    """The arrival-order features of every message, as the streaming job computes them.
-
-    Up to ``max_messages`` the messages are enriched together.  A larger topic is cut into
-    arrival slices that go through a feature store in order, as micro-batches do; so the
-    per-account groups of the exact sweep never exceed one slice.
-    """
-    options = {"anchor": anchor, "own_amount_sums": own_amount_sums}
-    slices = arrival_slices(messages, max_messages)
-    if len(slices) <= 1:
-        return history.resolved_lookup(history_rows, messages, **options)
-    store = FeatureStore(messages.sparkSession, new_work_dir(messages.sparkSession, "feature-store"))
-    store.add(0, history.store_from_history(history.prepare_history(history_rows)))
-    return reduce(DataFrame.unionByName, through_store(store, messages, slices, **options))
+                            own_amount_sums: bool = False) -> DataFrame:
+    """The arrival-order features of every message, as the streaming job computes them."""
+    return history.resolved_lookup(history_rows, messages, anchor=anchor, own_amount_sums=own_amount_sums)
 
 
 def through_store(store: FeatureStore, messages: DataFrame, slices: list[tuple[int, int]], **options) -> list[DataFrame]:
@@ -293,15 +282,23 @@ def latest_per_id(rows: DataFrame) -> DataFrame:
     return upsert.latest_by_key(rows, "id", list(ARRIVAL))
 
 
+def document_table(spark: SparkSession, name: str, out_dir: str | None = None) -> KeyedTable:
+    """The table ``name`` below ``out_dir``, or below a fresh folder, keyed by operation id."""
+    return KeyedTable(spark, f"{out_dir or new_work_dir(spark, 'tables')}/{name}", order=ARRIVAL)
+
+
 def write_enriched_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the newest enriched document of each id to the table ``enriched``."""
-    return written(latest_per_id(enriched_rows(spark, folder)).drop("timestamp"), "enriched", out_dir)
+    """Upsert the enriched document of every message into the table ``enriched`` and return the table."""
+    table = document_table(spark, "enriched", out_dir)
+    table.upsert(enriched_rows(spark, folder))
+    return table.read().drop("timestamp")
 
 
 def write_plain_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the newest document of each id, as received, to the table ``plain``."""
-    rows = encode.plain_projection(_accepted_with_supplied(spark, folder), keep=("partition", "offset", "timestamp"))
-    return written(latest_per_id(rows).drop("timestamp"), "plain", out_dir)
+    """Upsert the document of every message, as received, into the table ``plain`` and return the table."""
+    table = document_table(spark, "plain", out_dir)
+    table.upsert(encode.plain_projection(_accepted_with_supplied(spark, folder), keep=("partition", "offset", "timestamp")))
+    return table.read().drop("timestamp")
 
 
 def quarantine_replay_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -328,10 +325,13 @@ def quarantine_replay_job(spark: SparkSession, folder: str, out_dir: str | None
 def feature_restatement_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Compute the enriched table's features anew from all documents, late and corrected ones included.
 
-    Writes the table ``enriched`` with the restated features; ``stale`` tells where the features
-    as of arrival differ.
+    Restates the rows of the table ``enriched`` in place; ``stale`` tells which had other features
+    before.  Where ``out_dir`` has no such table yet, it is first written with the features as of arrival.
     """
-    stored = write_enriched_table(spark, folder)
+    table = document_table(spark, "enriched", out_dir)
+    if not table.exists():
+        table.upsert(enriched_rows(spark, folder))
+    stored = table.read()
     docs = arrived_documents(spark, folder, "id", "montant", "sign", "accountNumber", "date")
     docs = materialize(docs.withColumn("_arrival", F.struct(*ARRIVAL_KEYS)))
     restated = features.enrich_in_event_order(docs.drop(*ARRIVAL_KEYS), order="_arrival").filter("_arrival._src = 1").select(
@@ -339,9 +339,9 @@ def feature_restatement_job(spark: SparkSession, folder: str, out_dir: str | Non
         *[F.col(c).alias(f"_new_{c}") for c in S.FEATURE_COLS])
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in S.FEATURE_COLS])
     rows = stored.join(restated, ["partition", "offset"])
-    table = written(rows.select(*[c for c in stored.columns if c not in S.FEATURE_COLS],
-                                *[F.col(f"_new_{c}").alias(c) for c in S.FEATURE_COLS], (~same).alias("stale")), "enriched", out_dir)
-    return table.select("partition", "offset", "id", "accountNumber", "date", *S.FEATURE_COLS, "stale")
+    rows = materialize(rows.select(*[F.col(f"_new_{c}").alias(c) if c in S.FEATURE_COLS else c for c in stored.columns], (~same).alias("stale")))
+    table.upsert(rows.where("stale").drop("stale"), restate=True)
+    return rows.select("partition", "offset", "id", "accountNumber", "date", *S.FEATURE_COLS, "stale")
 
 
 def newest_documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:

@@ -3,12 +3,19 @@
 import datetime as dt
 import math
 from decimal import Decimal
+from functools import reduce
 
 import pandas as pd
+import pytest
+from pyspark.sql import DataFrame
 
 from acctflow import schemas as S
+from acctflow.operators import history
+from acctflow.operators.feature_store import FeatureStore
 from acctflow.operators.history import resolved_lookup
 from acctflow.plans import operations as ops
+from acctflow.session import new_work_dir
+from acctflow.testing import compare_frames
 
 T0 = dt.datetime(2024, 7, 1, 12, 0, 0)
 CLOCK = dt.datetime(2024, 7, 1, 12, 2, 0)
@@ -67,10 +74,10 @@ def test_own_amount_sums(spark):
         assert all(r[c] == expected for c in S.DEBIT_SUM_COLS)
 
 
-def replay(history: pd.DataFrame, accepted: pd.DataFrame):
+def replay(stored: pd.DataFrame, accepted: pd.DataFrame):
     """Brute force: store documents one at a time and search the store for every message."""
     store, nulls = {}, 0
-    for r in history.sort_values("seq").itertuples():
+    for r in stored.sort_values("seq").itertuples():
         key = r.id if r.id is not None else ("null", nulls)
         nulls += r.id is None
         store[key] = (r.id, r.accountNumber, r.sign, r.montant, None if pd.isna(r.date) else pd.Timestamp(r.date).floor("s"))
@@ -125,14 +132,30 @@ def test_sliced_enrichment_equals_single_pass(spark, data_dir):
     hist, msgs = ops.op_history(spark, folder), ops.accepted(spark, folder, once=True)
     cols = ["partition", "offset", *S.FEATURE_COLS]
     whole = ops.enrich_in_arrival_order(hist, msgs).select(*cols).toPandas()
-    sliced = ops.enrich_in_arrival_order(hist, msgs, max_messages=300).select(*cols).toPandas()
-    assert len(ops.arrival_slices(msgs, 300)) > 2
-    from acctflow.testing import compare_frames
+    store, slices = FeatureStore(spark, new_work_dir(spark, "feature-store")), ops.arrival_slices(msgs, 300)
+    store.add(0, history.store_from_history(history.prepare_history(hist)))
+    sliced = reduce(DataFrame.unionByName, ops.through_store(store, msgs, slices)).select(*cols).toPandas()
+    assert len(slices) > 2
     assert compare_frames(sliced, whole) == []
 
 
+@pytest.mark.parametrize("anchor", ["date", "clock"])
+def test_blocks_of_busy_accounts_change_nothing(spark, data_dir, monkeypatch, anchor):
+    folder = f"{data_dir}/sf0.001"
+    hist, msgs = ops.op_history(spark, folder), ops.accepted(spark, folder, once=True)
+    cols = ["partition", "offset", *S.FEATURE_COLS]
+    whole = ops.enrich_in_arrival_order(hist, msgs, anchor=anchor).select(*cols).toPandas()
+    monkeypatch.setattr(history, "BLOCK_ROWS", 25)
+    sizes, cut = [], history.arrival_blocks
+    monkeypatch.setattr(history, "arrival_blocks", lambda *a: sizes.append(cut(*a)) or sizes[-1])
+    blocks = ops.enrich_in_arrival_order(hist, msgs, anchor=anchor).select(*cols).toPandas()
+    assert compare_frames(blocks, whole) == []
+    # The busiest account is cut into many blocks, and none holds much more than was asked for.
+    count = sizes[0].groupBy("accountNumber", "_block").count().toPandas()
+    assert count["_block"].max() >= 4 and count["count"].max() <= 50
+
+
 def test_feature_store_totals_do_not_depend_on_batches(spark, data_dir):
-    from acctflow.testing import compare_frames
     folder = f"{data_dir}/sf0.001"
     whole = ops.operation_feature_store(spark, folder).toPandas()
     assert compare_frames(ops.operation_feature_store(spark, folder, max_messages=700).toPandas(), whole) == []
