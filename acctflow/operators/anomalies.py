@@ -33,10 +33,13 @@ def above_usual(rows: DataFrame, min_rows: int, factor: float) -> DataFrame:
     before = lambda m: F.col(result_col(m, 1)) - F.col(result_col(m, 0))
     judged = [
         F.struct(F.lit(c).alias("feature"), F.when(F.lit(c in COUNTS) | is_debit(F.col("sign")), F.col(c).cast("double")).alias("value"),
-                 before(f"_v_{c}").cast("double").alias("total"), before("_n" if c in COUNTS else f"_n_{c}").alias("n_baseline"))
+                 before(f"_v_{c}").cast(money.SUM_TYPE).alias("total"), before("_n" if c in COUNTS else f"_n_{c}").alias("n_baseline"))
         for c in (*COUNTS, *SUMS)
     ]
+    # Divided as decimals of 20 places, where both numbers fit, so that only the mean is rounded.
+    exact = F.try_divide(F.col("total").try_cast("decimal(28,10)"), F.col("n_baseline").try_cast("decimal(10,0)")).cast("double")
+    usual = F.coalesce(exact, F.try_divide(F.col("total").cast("double"), F.col("n_baseline")))
     return (past.select("seq", "accountNumber", "date", F.inline(F.array(*judged)))
             .where((F.col("n_baseline") >= min_rows) & ~F.isnan("value"))
-            .withColumn("usual", F.try_divide("total", "n_baseline")).where(F.col("value") > factor * F.col("usual"))
+            .withColumn("usual", usual).where(F.col("value") > factor * F.col("usual"))
             .select("seq", "feature", "accountNumber", "date", "value", "usual", "n_baseline"))

@@ -26,7 +26,8 @@ class KafkaTopic:
     topic: str
     group_id: str | None = None
     starting_offsets: str = "earliest"
-    max_offsets_per_trigger: int | None = None
+    #: Messages in one micro-batch at most, so that a first start takes its backlog in parts.
+    max_offsets_per_trigger: int | None = 5_000_000
     options: Mapping[str, str] = field(default_factory=dict)
 
     def reader_options(self) -> dict[str, str]:
