@@ -154,13 +154,15 @@ def judge(docs: DataFrame, id_col: str, text_col: str, lang_col: str, source_col
     fit = rows.where(~F.col("base_failed")).select("_group", *NAMES)
     middle = fit.groupBy("_group").agg(*[F.percentile_approx(c, 0.5, 10000).alias(f"m{i}") for i, c in enumerate(NAMES)])
     start = {f"l{i}{j}": F.lit(FEATURES[NAMES[i]] if i == j else 0.0) for i, j in PAIRS}
-    shape = middle.withColumns(start)
+    shape = stored(middle.withColumns(start), "quality-shape")
     for _ in range(REFINEMENTS):
         near = with_distance(fit, shape)
-        limit = near.groupBy("_group").agg(F.percentile_approx("d2", CORE_SHARE, 10000).alias("_limit"))
+        # Written, so that Spark sees how small it is and sends it to the rows instead of dealing these by group.
+        limit = stored(near.groupBy("_group").agg(F.percentile_approx("d2", CORE_SHARE, 10000).alias("_limit")), "quality-limits")
         core = near.join(limit, "_group").where(F.col("d2") <= F.col("_limit"))
         shape = stored(shapes(core), "quality-shape")
     # The core's covariance is too small by a factor that its own radius shows.
-    limit = with_distance(fit, shape).groupBy("_group").agg(F.greatest(F.percentile_approx("d2", CORE_SHARE, 10000) / CORE_RADIUS, F.lit(1.0)).alias("_factor"))
+    factor = F.greatest(F.percentile_approx("d2", CORE_SHARE, 10000) / CORE_RADIUS, F.lit(1.0))
+    limit = stored(with_distance(fit, shape).groupBy("_group").agg(factor.alias("_factor")), "quality-limits")
     judged = with_distance(rows, shape).join(limit, "_group", "left").withColumn("distance", F.col("d2") / F.col("_factor"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)).drop("_group", "_factor", "d2", *NAMES)

@@ -25,15 +25,29 @@ from acctflow.llm.url_filter import host_path_rule, judge_urls, pattern_rule, ru
 #: Hosts and paths whose pages are taken or left whatever else is known of them.
 SITE_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
 
-#: Pages that hold no running text, or text not fit for training, in whatever case their paths are.
-PAGE_PATTERNS = [
-    ("login pages", r"(?i)/login(/|\.|$)", ["login"], "block"),
-    ("shopping carts", r"(?i)/cart(/|\.|$)", ["cart"], "block"),
-    ("calendars", r"(?i)/calendar/\d{4}/", ["calendar"], "block"),
-    ("casinos", r"(?i)^[^/]*\bcasino\b", ["casino"], "block"),
-    ("drug sellers", r"(?i)^[^/]*\bpills\b", ["pills"], "block"),
-    ("link farms", r"(?i)^[^/]*\bspam\b", ["spam"], "block"),
-]
+#: Hosts that carry one of these words, by kind, hold little but advertising or text not fit for training.
+BAD_HOSTS = {
+    "gambling": ["casino", "casinos", "bet", "bets", "betting", "blackjack", "jackpot", "lotto", "poker", "roulette", "slots", "sportsbook"],
+    "drug sellers": ["cialis", "pills", "steroids", "tramadol", "viagra", "xanax"],
+    "adult sites": ["camgirls", "escort", "escorts", "hentai", "porn", "porno", "xxx"],
+    "link farms": ["backlinks", "linkfarm", "seolinks", "spam"],
+    "loan offers": ["fastcash", "paydayloan", "paydayloans"],
+    "file sharing": ["keygen", "torrent", "torrents", "warez"],
+}
+#: Pages under these parts of a path have no running text.
+BARE_PAGES = {
+    "login pages": ["login", "logout", "password", "register", "signin", "signup"],
+    "shopping carts": ["basket", "cart", "checkout", "wishlist"],
+    "feeds": ["atom", "feed", "feeds", "rss", "sitemap", "trackback"],
+    "scripts": ["ajax", "cgi", "phpmyadmin", "xmlrpc"],
+}
+
+
+def page_rules() -> list[tuple]:
+    """Rules on hosts and pages, named by kind and word; their patterns hold in whatever case a URL is."""
+    hosts = [pattern_rule(f"{kind}: {word}", rf"(?i)^[^/]*(?<![a-z0-9]){word}(?![a-z0-9])", [word], "block") for kind, words in BAD_HOSTS.items() for word in words]
+    pages = [pattern_rule(f"{kind}: {word}", rf"(?i)/{word}(/|\.|$)", [word], "block") for kind, words in BARE_PAGES.items() for word in words]
+    return [*hosts, *pages, pattern_rule("calendars: calendar", r"(?i)/calendar/\d{4}/", ["calendar"], "block")]
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,10 +69,10 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Judge the URL of every page by site rules and page patterns."""
-    rules = [host_path_rule(*rule) for rule in SITE_RULES] + [pattern_rule(*rule) for rule in PAGE_PATTERNS]
+    rules = [host_path_rule(*rule) for rule in SITE_RULES] + page_rules()
     out = judge_urls(table(spark, folder, "pages"), "page_id", "url", rule_table(spark, rules))
     site = F.col("rule").isin([rule for rule, _ in SITE_RULES])
-    return out.select("page_id", "host", "path", F.when(site, F.col("rule")).alias("rule"), "verdict", F.when(~site, F.col("rule")).alias("pattern"))
+    return out.select("page_id", "host", "path", F.when(site, F.col("rule")).alias("rule"), "verdict", F.when(~site, F.substring_index("rule", ": ", 1)).alias("pattern"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,11 @@ def pattern_rule(name: str, pattern: str, literals: list[str], verdict: str) ->
 
 
 def rule_table(spark: SparkSession, rules: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rules, RULE_FIELDS)
+    """The rules as a table of literals, which no Python worker has to read."""
+    names = [field.split()[0] for field in RULE_FIELDS.split(", ")]
+    value = lambda v: F.array(*map(F.lit, v)).cast("array<string>") if isinstance(v, list) else F.lit(v)
+    rows = F.array(*[F.struct(*[value(v).alias(name) for name, v in zip(names, rule)]) for rule in rules])
+    return spark.range(1).select(F.inline(rows))
 
 
 def judge_urls(pages: DataFrame, id_col: str, url_col: str, rules: DataFrame, default: str = "allow") -> DataFrame:

@@ -37,10 +37,10 @@ def test_urls(spark):
 
 def test_page_patterns_in_any_case(spark, tmp_path):
     # URLs made up for the test.
-    urls = ["https://x.net/Login.aspx", "https://x.net/Cart/", "https://x.net/login", "https://x.net/CALENDAR/2024/", "https://x.net/Catalog", "https://x.com/DE/"]
+    urls = ["https://x.net/Login.aspx", "https://x.net/Cart/", "https://x.net/login", "https://x.net/CALENDAR/2024/", "https://x.net/Catalog", "https://x.com/DE/", "https://free-Bets.x.net/a", "https://alphabets.x.net/bets"]
     spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
     out = {r["page_id"]: r["pattern"] for r in filter_urls(spark, str(tmp_path)).collect()}
-    assert out == {0: "login pages", 1: "shopping carts", 2: "login pages", 3: "calendars", 4: None, 5: None}
+    assert out == {0: "login pages", 1: "shopping carts", 2: "login pages", 3: "calendars", 4: None, 5: None, 6: "gambling", 7: None}
 
 
 def clustered(n, seed):
