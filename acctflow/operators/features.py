@@ -16,6 +16,8 @@ Operations without a date get null features and are nobody's history either.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,23 +38,24 @@ def is_credit(sign: Column) -> Column:
     return F.coalesce(sign == F.lit(S.CREDIT), F.lit(False))
 
 
-def document_measures(df_id: Column, sign: Column, montant: Column) -> dict[str, Column]:
+def measure_names(groups: Sequence[int]) -> list[str]:
+    """The measures of a document when rare amounts touch ``groups`` of digits."""
+    return [*MEASURES, *(f"_m_{name}" for name in money.group_names(groups))]
+
+
+def document_measures(df_id: Column, sign: Column, montant: Column, groups: Sequence[int] = ()) -> dict[str, Column]:
     """What one stored document adds to another operation's history."""
     has_id = df_id.isNotNull()
-    parts = money.amount_parts(montant, is_debit(sign))
+    parts = money.amount_parts(montant, is_debit(sign), groups)
     return {
         "_m_cnt": F.when(has_id, 1).otherwise(0).cast("long"),
         "_m_deb": F.when(has_id & is_debit(sign), 1).otherwise(0).cast("long"),
         "_m_cred": F.when(has_id & is_credit(sign), 1).otherwise(0).cast("long"),
-        "_m_dec": parts["dec"],
-        "_m_nan": parts["nan"],
-        "_m_pinf": parts["pinf"],
-        "_m_ninf": parts["ninf"],
-    }
+    } | {f"_m_{name}": part for name, part in parts.items()}
 
 
-def features_from_history(sign: str, montant: str, hist: dict[str, list[str]]) -> list[str]:
-    """SQL text of the 36 named feature columns from history sums.
+def features_from_history(sign: str, montant: str, hist: dict[str, list[str]], groups: Sequence[int] = ()) -> list[Column]:
+    """The 36 named feature columns from history sums.
 
     ``hist[measure][i]`` is the SQL of the history sum for horizon ``i`` (never null).
     The operation adds itself according to its sign; debit sums are filled on DEBIT
@@ -71,12 +74,17 @@ def features_from_history(sign: str, montant: str, hist: dict[str, list[str]]) -
     for i, name in enumerate(S.HORIZON_NAMES):
         out.append(f"CAST({hist['_m_cred'][i]} + CASE WHEN {cred} THEN 1 ELSE 0 END AS BIGINT)"
                    f" AS {S.credit_count_col(name)}")
+    if groups:
+        added = money.amount_parts(F.col(montant), F.expr(deb), groups)
+        totals = [money.combine(*[F.expr(hist[f"_m_{part}"][i]) + value for part, value in added.items()], groups=groups) for i in range(len(S.HORIZONS))]
+        return [F.expr(text) for text in out] + [F.when(F.expr(deb), total).otherwise(F.lit(0.0)).alias(name)
+                                                 for total, name in zip(totals, S.DEBIT_SUM_COLS)]
     for i, name in enumerate(S.HORIZON_NAMES):
         total = money.combine_sql(*(f"{hist[m][i]} + {own[p]}" for m, p in
                                     (("_m_dec", "dec"), ("_m_nan", "nan"), ("_m_pinf", "pinf"),
                                      ("_m_ninf", "ninf"))))
         out.append(f"CASE WHEN {deb} THEN {total} ELSE 0.0D END AS {S.debit_sum_col(name)}")
-    return out
+    return [F.expr(text) for text in out]
 
 
 def zero_features() -> list[str]:
@@ -101,12 +109,12 @@ def enrich_in_event_order(ops: DataFrame, *, key: str = "accountNumber", order:
     ops = ops.withColumn("date", truncate_to_second(F.col("date")))
     enrichable = ops.filter(F.col(key).isNotNull() & F.col("date").isNotNull()) \
         .withColumn("_t", epoch_seconds(F.col("date")))
+    groups = money.rare_groups(ops.where(is_debit(F.col("sign"))).select("montant"))
     hist = trailing_sums(enrichable, key=key, time="_t", order=order,
-                         measures=document_measures(F.col("id"), F.col("sign"), F.col("montant")),
+                         measures=document_measures(F.col("id"), F.col("sign"), F.col("montant"), groups),
                          horizons=S.HORIZON_SECONDS, chunk_size=chunk_size, min_hot_rows=min_hot_rows)
-    sums = {m: [result_col(m, i) for i in range(len(S.HORIZONS))] for m in MEASURES}
-    enriched = hist.selectExpr(*[f"`{c}`" for c in base_cols],
-                               *features_from_history("sign", "montant", sums))
+    sums = {m: [result_col(m, i) for i in range(len(S.HORIZONS))] for m in measure_names(groups)}
+    enriched = hist.select(*[f"`{c}`" for c in base_cols], *features_from_history("sign", "montant", sums, groups))
     cols = [f"`{c}`" for c in base_cols]
     no_account = ops.filter(F.col(key).isNull()).selectExpr(*cols, *zero_features())
     no_date = ops.filter(F.col(key).isNotNull() & F.col("date").isNull()).selectExpr(*cols, *null_features())
@@ -133,15 +141,12 @@ def debit_sum_24h_all_rows(ops: DataFrame, *, key: str = "accountNumber", order:
     ops = ops.withColumn("date", truncate_to_second(F.col("date")))
     enrichable = ops.filter(F.col(key).isNotNull() & F.col("date").isNotNull()) \
         .withColumn("_t", epoch_seconds(F.col("date")))
-    parts = money.amount_parts(F.col("montant"), is_debit(F.col("sign")))
-    measures = {"_m_dec": parts["dec"], "_m_nan": parts["nan"], "_m_pinf": parts["pinf"],
-                "_m_ninf": parts["ninf"]}
+    groups = money.rare_groups(ops.where(is_debit(F.col("sign"))).select("montant"))
+    own = money.amount_parts(F.col("montant"), is_debit(F.col("sign")), groups)
+    measures = {f"_m_{part}": value for part, value in own.items()}
     hist = trailing_sums(enrichable, key=key, time="_t", order=order, measures=measures,
                          horizons=[86400], chunk_size=chunk_size)
-    own = money.amount_parts(F.col("montant"), is_debit(F.col("sign")))
-    total = money.combine(*(F.col(result_col(m, 0)) + own[p]
-                            for m, p in (("_m_dec", "dec"), ("_m_nan", "nan"), ("_m_pinf", "pinf"),
-                                         ("_m_ninf", "ninf"))))
+    total = money.combine(*[F.col(result_col(f"_m_{part}", 0)) + value for part, value in own.items()], groups=groups)
     enriched = hist.select(*base_cols, total.alias("debitSumLast24h"))
     rest = ops.filter(F.col(key).isNull() | F.col("date").isNull()).select(
         *base_cols, F.when(F.col(key).isNull(), F.lit(0.0)).alias("debitSumLast24h"))

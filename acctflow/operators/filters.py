@@ -62,9 +62,12 @@ def account_window_aggregate(history: DataFrame, account: str, sign: str | None,
     write.  Returns one row: ``n_ids`` (documents with an id) and ``sum_montant`` (exact
     sum of all matching amounts, 0.0 when none).
     """
-    docs = upsert_by_id(history)
+    # Only ids that ever stood in the account can have their newest version there.
+    here = filter_account(history, account)
+    versions = history.join(here.select("id").distinct(), "id", "left_semi").select(*history.columns)
+    docs = upsert_by_id(versions.unionByName(here.where("id IS NULL")))
     cond = (F.col("accountNumber") == F.lit(account)) & date_in_range("date", lo, hi)
     if sign is not None:
         cond = cond & (F.col("sign") == F.lit(sign))
     return docs.filter(cond).agg(F.count("id").alias("n_ids"),
-                                 money.exact_sum(F.col("montant")).alias("sum_montant"))
+                                 money.exact_sum(F.col("montant"), money.rare_groups(here.select("montant"))).alias("sum_montant"))

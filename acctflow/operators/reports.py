@@ -11,17 +11,20 @@ from acctflow.functions import money
 from acctflow.functions.running import running_sums
 from acctflow.functions.time import truncate_to_second
 from acctflow.operators.features import is_credit, is_debit
+from acctflow.session import materialize
 
 
 def account_daily_activity(docs: DataFrame) -> DataFrame:
     """Per account and UTC day: documents, debits, credits and the exact debit sum."""
     deb = is_debit(F.col("sign"))
+    docs = materialize(docs.select("accountNumber", "date", "sign", "montant"))
+    groups = money.rare_groups(docs.where(deb).select("montant"))
     return (docs.filter(F.col("accountNumber").isNotNull() & F.col("date").isNotNull())
             .groupBy("accountNumber", F.to_date(truncate_to_second(F.col("date"))).alias("day"))
             .agg(F.count(F.lit(1)).alias("n_operations"),
                  F.count(F.when(deb, 1)).alias("n_debits"),
                  F.count(F.when(is_credit(F.col("sign")), 1)).alias("n_credits"),
-                 money.exact_sum(F.when(deb, F.col("montant"))).alias("debit_sum")))
+                 money.exact_sum(F.when(deb, F.col("montant")), groups).alias("debit_sum")))
 
 
 def top_accounts(docs: DataFrame, k: int = 20) -> DataFrame:

@@ -253,9 +253,10 @@ def operation_feature_store(spark: SparkSession, folder: str, out_dir: str | Non
     store = FeatureStore(spark, root)
     store.add(0, history.store_from_history(history.prepare_history(op_history(spark, folder))))
     messages = accepted(spark, folder, once=True)
-    for batch, rows in enumerate(through_store(store, messages, arrival_slices(messages, max_messages)), 1):
+    slices = arrival_slices(messages, max_messages)
+    for batch, rows in enumerate(through_store(store, messages, slices), 1):
         rows.select("partition", "offset", "id", "accountNumber", *S.FEATURE_COLS).write.mode("overwrite").parquet(f"{root}/features/batch={batch}")
-    return store.daily_totals()
+    return store.daily_totals(len(slices) + 1)
 
 
 def history_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,9 +384,10 @@ def account_snapshot_as_of(spark: SparkSession, folder: str, clock: str = "2026-
     docs = docs.filter(F.col("accountNumber").isNotNull() & F.col("date").isNotNull() & (F.col("date") <= c)) \
         .withColumn("_age", (F.unix_micros(c) - F.unix_micros("date")) / F.lit(1000000.0))
     longest = max(S.HORIZON_SECONDS)
-    docs = docs.filter(F.col("_age") <= longest)
+    docs = materialize(docs.filter(F.col("_age") <= longest))
     deb, cred = features.is_debit(F.col("sign")), features.is_credit(F.col("sign"))
     has_id = F.col("id").isNotNull()
+    groups = money.rare_groups(docs.where(deb).select("montant"))
     aggs = []
     for name, sec in S.HORIZONS:
         aggs.append(F.count(F.when(has_id & (F.col("_age") <= sec), 1)).alias(S.total_count_col(name)))
@@ -394,7 +396,7 @@ def account_snapshot_as_of(spark: SparkSession, folder: str, clock: str = "2026-
     for name, sec in S.HORIZONS:
         aggs.append(F.count(F.when(has_id & cred & (F.col("_age") <= sec), 1)).alias(S.credit_count_col(name)))
     for name, sec in S.HORIZONS:
-        aggs.append(money.exact_sum(F.when(deb & (F.col("_age") <= sec), F.col("montant")))
+        aggs.append(money.exact_sum(F.when(deb & (F.col("_age") <= sec), F.col("montant")), groups)
                     .alias(S.debit_sum_col(name)))
     return docs.groupBy("accountNumber").agg(*aggs)
 

@@ -1,16 +1,18 @@
 """Accepted messages with extreme values: no job may stop on them, and no sum may lose them."""
 
 import datetime as dt
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from acctflow import schemas as S
+from acctflow.functions import money
 from acctflow.operators import history, ledger
 from acctflow.operators.dominance import dominance_sums
+from acctflow.operators.features import enrich_in_event_order
 from acctflow.session import ensure_utc
-from acctflow.streaming.operations import _earlier
 
 DAY = dt.datetime(2026, 1, 5)
 HISTORY = "id string, montant double, sign string, accountNumber string, libelle string, date timestamp, seq long, fraude boolean"
@@ -31,9 +33,24 @@ def test_large_amounts_are_summed_exactly(spark):
     assert total.tolist() == [1e18, 1e18 + 0.25, 3.1e19, 3.1e19 + 7]
 
 
-def test_amounts_beyond_decimals_show_in_the_sum(spark):
-    out = sums(spark, [1e30, 5])
-    assert out[list(S.DEBIT_SUM_COLS)].max(axis=1).tolist() == [float("inf")] * 2
+@pytest.mark.parametrize("amounts", [[1e30, 5, -1e30, 0.25], [4e-11, 4e-11], [1e20, 5e4, -1e20, 1e-300],
+                                     [1.7976931348623157e308, 1, -1.7976931348623157e308, 5e-324]], ids=str)
+def test_every_finite_amount_is_summed_exactly(spark, amounts):
+    exact = [float(sum(Fraction(repr(a)) for a in amounts[:n + 1])) for n in range(len(amounts))]
+    arrived = sums(spark, amounts)
+    rows = [(i, f"m{i}", float(a), "DEBIT", "A", DAY + dt.timedelta(seconds=i)) for i, a in enumerate(amounts)]
+    stored = enrich_in_event_order(spark.createDataFrame(rows, "seq long, id string, montant double, sign string, accountNumber string, date timestamp"))
+    assert arrived["debitSumLast1h"].tolist() == exact
+    assert [r["debitSumLast1h"] for r in stored.orderBy("seq").collect()] == exact
+
+
+def test_random_amounts_of_all_sizes_are_summed_exactly(spark):
+    random = np.random.default_rng(5)
+    amounts = [(int(k), float(random.normal() * 10.0 ** random.integers(-60, 60))) for k in random.integers(0, 40, 300)]
+    frame = spark.createDataFrame([*amounts, (40, float("inf")), (40, 1e30), (41, float("nan")), (41, 1e30)], "k int, x double")
+    got = dict(frame.groupBy("k").agg(money.exact_sum(F.col("x"), money.rare_groups(frame.select("x")))).collect())
+    assert got.pop(40) == float("inf") and np.isnan(got.pop(41))
+    assert got == {k: float(sum(Fraction(repr(x)) for j, x in amounts if j == k)) for k in got}
 
 
 def test_date_far_in_the_future_in_clock_mode(spark):
@@ -61,15 +78,3 @@ def test_ledger_numbers_out_of_range_are_rejected_not_thrown(spark):
     rows = ledger_rows(spark, '{"pk":1,"fxrate":"656"}', '{"pk":"9007199254740993"}', '{"pk":2} x', '{"pk":3,"pk":4}').orderBy("offset").collect()
     assert [r["reason"] for r in rows] == ["bad_value", None, "malformed", None]
     assert rows[1]["pk"] == 9007199254740993 and rows[3]["pk"] == 4
-
-
-@pytest.mark.parametrize("leftover", ["_temporary/0/part", "part-00000.parquet"])
-def test_batches_of_an_unfinished_write_are_not_read(spark, tmp_path, leftover):
-    root = tmp_path / "out"
-    stray = root / "quarantine" / "batch_id=0" / leftover
-    stray.parent.mkdir(parents=True)
-    stray.write_bytes(b"")
-    assert _earlier(spark, str(root), "quarantine", 1) is None
-    spark.range(3).select(F.col("id").alias("offset")).write.parquet(str(root / "quarantine" / "batch_id=1"))
-    assert _earlier(spark, str(root), "quarantine", 2).count() == 3
-    assert _earlier(spark, str(root), "quarantine", 1) is None

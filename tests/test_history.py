@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from acctflow import schemas as S
-from acctflow.operators import history
+from acctflow.operators import feature_store, history
 from acctflow.operators.feature_store import FeatureStore
 from acctflow.operators.history import resolved_lookup
 from acctflow.plans import operations as ops
@@ -176,3 +176,23 @@ def test_feature_store_totals_do_not_depend_on_batches(spark, data_dir):
         assert (r.n_operations, r.n_debits, r.n_credits) == (n, debits, credits), key
         finite = all(math.isfinite(a) for a in amounts)
         assert not finite or r.debit_sum == float(sum(Decimal(repr(a)) for a in amounts)), key
+
+
+def test_many_batches_leave_few_folders_to_read(spark, monkeypatch):
+    assert feature_store.folders_below(0) == [] and feature_store.folders_below(1) == ["history"]
+    assert feature_store.folders_below(1 + 256 + 16 + 2) == ["history", "256-0", "16-16", "1-272", "1-273"]
+    assert max(len(feature_store.folders_below(n)) for n in range(5000)) <= 1 + 4 * 15
+    monkeypatch.setattr(feature_store, "MERGE", 2)
+    store = FeatureStore(spark, new_work_dir(spark, "feature-store"))
+    rows = [(0, i, T0 + dt.timedelta(minutes=i), f"m{i % 4}", amount, "DEBIT", "A", "x", T0 + dt.timedelta(minutes=i), False)
+            for i, amount in enumerate([1.0, 1e30, 2.0, 4e-11, 8.0, -3.0, 5.0])]
+    schema = "partition int, offset long, timestamp timestamp, id string, montant double, sign string, accountNumber string, libelle string, date timestamp, fraude boolean"
+    store.add(0, history.store_from_history(spark.createDataFrame([], S.OPERATION_HISTORY_SCHEMA)))
+    sums = []
+    for batch, row in enumerate(rows, 1):
+        message = spark.createDataFrame([row], schema)
+        sums.append(store.lookup(batch, message).first()["debitSumLast1h"])
+        store.add(batch, history.store_from_messages(message))
+    # A message sees the version that it is about to replace; later ones see the new version only.
+    assert sums == [1.0, 1e30, 1e30, 1e30, 1e30, 1e30, 12.00000000004]
+    assert [tuple(r)[2:] for r in store.daily_totals(len(rows) + 1).collect()] == [(4, 4, 0, 10.00000000004)]
