@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -85,9 +86,13 @@ def build_index(templates: dict[str, str | tuple[str, ...]], coverage: float = C
     return index
 
 
-def common_words(template: list[int], text: list[int]) -> tuple[int, int]:
+def common_words(template: list[int], text: list[int], path: list[tuple[int, int]] | None = None, band: int = 0) -> tuple[int, int]:
     """The most template words that the text has in the same order, and how far into the text they reach.
 
+    ``path`` holds places in the text, from its start to its end, with their places in the template.
+    A word between two of them is compared with the template words between them and ``band`` more on
+    either side; without a path, with all.
+
     A bit of ``row`` is 0 where one more template word can be matched, for all lengths at once.
     """
     places: dict[int, int] = defaultdict(int)
@@ -95,16 +100,24 @@ def common_words(template: list[int], text: list[int]) -> tuple[int, int]:
         places[word] |= 1 << i
     full = row = (1 << len(template)) - 1
     most = reach = 0
-    for n, word in enumerate(text, 1):
-        if here := row & places.get(word, 0):
-            row = ((row + here) | (row - here)) & full
-            if (count := len(template) - row.bit_count()) > most:
-                most, reach = count, n
+    for (start, low), (end, high) in pairwise(path or [(0, 0), (len(text), len(template))]):
+        near = full & ((1 << high + band) - (1 << max(0, low - band)))
+        for n, word in enumerate(text[start:end], start + 1):
+            if here := row & near & places.get(word, 0):
+                row = ((row + here) | (row - here)) & full
+                if (count := len(template) - row.bit_count()) > most:
+                    most, reach = count, n
     return most, reach
 
 
-def chains(hits: list[tuple[int, int]], size: int) -> Iterator[tuple[tuple[int, int], tuple[int, int]]]:
-    """First and last hit of each chain of shingles that a text has in a template's order, longest first.
+def words_beyond(template: list[int], text: list[int], band: int) -> tuple[int, int]:
+    """:func:`common_words` where both go on side by side from the end of a chain."""
+    step = max(1, band)
+    return common_words(template, text, [(n, n) for n in range(0, len(text) + step, step)], band)
+
+
+def chains(hits: list[tuple[int, int]], size: int) -> Iterator[list[tuple[int, int]]]:
+    """Each chain of shingles that a text has in a template's order, longest first.
 
     A hit is a place in the text and one in the template of ``size`` words.  Between two hits,
     any number of words may be left out, and half the template's length put in: a copy that
@@ -126,11 +139,13 @@ def chains(hits: list[tuple[int, int]], size: int) -> Iterator[tuple[tuple[int,
                 score[k], before[k] = value[best], low + best
     used = np.zeros(len(hits), dtype=bool)
     for last in np.argsort(-score, kind="stable").tolist():
-        first = k = last
+        k, chain = last, []
         while k >= 0 and not used[k]:
-            used[k], first, k = True, k, int(before[k])
-        if k != last:
-            yield hits[first], hits[last]
+            used[k] = True
+            chain.append(hits[k])
+            k = int(before[k])
+        if chain:
+            yield chain[::-1]
 
 
 def licenses_in(text: str, index: TemplateIndex, coverage: float) -> list[tuple[str, float, int, int, int, int]]:
@@ -151,7 +166,10 @@ def licenses_in(text: str, index: TemplateIndex, coverage: float) -> list[tuple[
     for template, places in hits.items():
         words, needed, counts = index.words[template].tolist(), index.needed[template], index.counts[template]
         margin, settled = min(MARGIN, len(words)), []
-        for (at, place), (last_at, last_place) in chains(places, len(words)):
+        # As far as a match may stray from its chain: by the words it may lack, or those put in.
+        band = margin + len(words) - math.ceil(coverage * len(words) - 1e-9)
+        for chain in chains(places, len(words)):
+            (at, place), (last_at, last_place) = chain[0], chain[-1]
             end, last_end = last_at + index.size[template], last_place + index.size[template]
             low, high = max(0, at - place - margin), end + len(words) - last_end + margin
             if any(a <= low and high <= b or c <= at and end <= d for a, b, c, d in settled):
@@ -159,9 +177,10 @@ def licenses_in(text: str, index: TemplateIndex, coverage: float) -> list[tuple[
             # No more words can match than both have, in whatever order.
             if np.minimum(np.bincount(numbers[low:high], minlength=len(counts)), counts).sum() < coverage * len(words):
                 continue
-            inside, _ = common_words(words[place:last_end], text_words[at:end])
-            ahead, back = common_words(words[:place][::-1], text_words[low:at][::-1])
-            behind, on = common_words(words[last_end:], text_words[end:high])
+            path = [(a - at, p - place) for a, p in [*chain, (end, last_end)]]
+            inside, _ = common_words(words[place:last_end], text_words[at:end], path, band)
+            ahead, back = words_beyond(words[:place][::-1], text_words[low:at][::-1], band)
+            behind, on = words_beyond(words[last_end:], text_words[end:high], band)
             matched, first, last = ahead + inside + behind, at - back, end + on
             if matched >= coverage * len(words) and common_words(needed, text_words[first:last])[0] == len(needed):
                 found.append((2 * matched - len(words), matched, first, last - 1, template))
@@ -185,8 +204,8 @@ def scan_licenses(docs: DataFrame, id_col: str, text_col: str, templates: dict[s
     """Return a row for each license text or notice in a document.
 
     Shingles of a text look up the kept shingles of the templates.  Those found of a template
-    are chained in its order, across words put in or left out, and the words that the text has
-    in the template's order are counted along each chain.
+    are chained in its order, across words put in or left out, and text and template are aligned
+    in a band along each chain.
     Matches of at least ``coverage`` are returned: id, license, coverage, matched_words,
     template_words and the span from start_char to end_char.  Words are runs of ASCII letters
     and digits, whatever their case.  Null and empty texts have no match, nor has an empty

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from acctflow.llm import hmm
 from acctflow.llm.hmm import score_texts
 from acctflow.llm.license_texts import TEMPLATES
-from acctflow.llm.licenses import build_index, licenses_in, scan_licenses
+from acctflow.llm.licenses import build_index, common_words, licenses_in, scan_licenses
 from acctflow.llm.line_dedup import remove_repeated_lines
 from acctflow.llm.mixing import mix_sources, training_rows
 from acctflow.llm.packing import best_fit, fewest_bins, pack, pack_documents
@@ -276,6 +276,25 @@ def test_licenses(spark, documents, no_documents):
     assert scan_licenses(no_documents, "doc_id", "text", TEMPLATES).count() == 0
 
 
+def test_alignment_stays_in_its_band():
+    random = np.random.default_rng(4)
+    for _ in range(300):
+        template, text = (random.integers(1, 5, size=random.integers(1, 30)).tolist() for _ in range(2))
+        inner = sorted(set(random.integers(1, len(text) + 1, size=3).tolist()) - {len(text)})
+        path = [(0, 0), *zip(inner, sorted(random.integers(0, len(template) + 1, size=len(inner)).tolist())), (len(text), len(template))]
+        for band in (0, 2, 50):
+            best = [[0] * (len(template) + 1)]
+            for n, word in enumerate(text):
+                k = max(i for i, (at, _) in enumerate(path[:-1]) if at <= n)
+                low, high, row = path[k][1] - band, path[k + 1][1] + band, [0]
+                for place, other in enumerate(template):
+                    row.append(max(best[-1][place + 1], row[-1], best[-1][place] + (word == other and low <= place < high)))
+                best.append(row)
+            most = best[-1][-1]
+            assert common_words(template, text, path, band) == (most, next(n for n, row in enumerate(best) if row[-1] == most))
+        assert common_words(template, text, path, 50) == common_words(template, text)
+
+
 def test_licenses_with_words_put_in():
     index = build_index(TEMPLATES)
     for name in ("MIT", "ISC", "Apache-2.0 header"):
