@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from acctflow import schemas as S
 from acctflow.operators import decode
+from acctflow.plans import operations as ops
 
 BASE = '{"id":"a1","montant":100.0,"sign":"DEBIT","accountNumber":"A","libelle":"rent","date":"2024-07-01T12:00:00"}'
 
@@ -101,3 +102,8 @@ def test_supplied_features_in_plain_documents(spark):
     assert docs["s1"]["date"] == dt.datetime(2024, 7, 1, 12, 0, 0)
     assert docs["s2"]["operationCountLast24h"] == 0
     assert docs["s2"]["debitSumLast1Min"] == 0.0
+
+
+def test_payloads_are_parsed_once(spark, data_dir):
+    accepted = ops.accepted(spark, f"{data_dir}/sf0.001")
+    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
