@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from acctflow import schemas as S
 from acctflow.operators import decode
 from acctflow.plans import operations as ops
+from acctflow.session import materialize
 
 BASE = '{"id":"a1","montant":100.0,"sign":"DEBIT","accountNumber":"A","libelle":"rent","date":"2024-07-01T12:00:00"}'
 
@@ -107,3 +108,9 @@ def test_supplied_features_in_plain_documents(spark):
 def test_payloads_are_parsed_once(spark, data_dir):
     accepted = ops.accepted(spark, f"{data_dir}/sf0.001")
     assert accepted._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
+def test_intermediate_rows_are_read_by_column(spark):
+    rows = materialize(spark.range(10).selectExpr("id", "repeat('x', 100) AS text"))
+    assert "ReadSchema: struct<id:bigint>" in rows.select("id")._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["id"] for r in rows.collect()) == list(range(10))
