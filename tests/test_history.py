@@ -2,10 +2,12 @@
 
 import datetime as dt
 import math
+from collections.abc import Iterator
 from decimal import Decimal
 from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
@@ -196,3 +198,30 @@ def test_many_batches_leave_few_folders_to_read(spark, monkeypatch):
     # A message sees the version that it is about to replace; later ones see the new version only.
     assert sums == [1.0, 1e30, 1e30, 1e30, 1e30, 1e30, 12.00000000004]
     assert [tuple(r)[2:] for r in store.daily_totals(len(rows) + 1).collect()] == [(4, 4, 0, 10.00000000004)]
+
+
+def test_messages_are_not_joined_back_to_their_sums(spark):
+    """Wide rows are dealt once: what a message finds is added up where the message itself is."""
+    plan = resolved_lookup(*golden_frames(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+
+
+def test_calls_stay_small_however_many_accounts_there_are(spark, monkeypatch):
+    monkeypatch.setattr(history, "BUCKET_ROWS", 10)
+    sizes = spark.sparkContext.accumulator(0)
+    whole = history._sweep
+
+    def counted(*args):
+        run = whole(*args)
+
+        def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sizes.add(1)
+            return run(batches)
+        return call
+    monkeypatch.setattr(history, "_sweep", counted)
+    empty, _ = golden_frames(spark)
+    rows = [(0, i, CLOCK, f"m{i}", 1.0, "DEBIT", f"account {i}", "x", T0, False) for i in range(2000)]
+    messages = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, id string, montant double, sign string, "
+                                           "accountNumber string, libelle string, date timestamp, fraude boolean")
+    assert resolved_lookup(empty, messages).where("debitSumLast1h = 1").count() == 2000
+    assert sizes.value > 150
