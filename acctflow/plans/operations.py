@@ -28,6 +28,7 @@ from acctflow.sources.topic import dedupe_messages, raw_topic_view
 
 DEFAULT_ACCOUNT = "900-0000001-68"
 ARRIVAL = ("timestamp", "partition", "offset")
+DECODED = ["partition", "offset", "timestamp", "id", "montant", "sign", "accountNumber", "libelle", "date", "fraude"]
 # History (source 0) by seq, then messages (source 1) by timestamp, partition and offset.
 ARRIVAL_KEYS = ("_src", "_a1", "_a2", "_a3")
 
@@ -53,8 +54,7 @@ def accepted(spark: SparkSession, folder: str, once: bool = False) -> DataFrame:
     With ``once`` the decoded rows are materialized, for jobs that read them in several
     branches (the enrichment reads them four times).
     """
-    ops = decode.accepted_operations(parsed_messages(spark, folder)).select(
-        "partition", "offset", "timestamp", "id", "montant", "sign", "accountNumber", "libelle", "date", "fraude")
+    ops = decode.accepted_operations(parsed_messages(spark, folder)).select(*DECODED)
     return materialize(ops) if once else ops
 
 
@@ -105,8 +105,7 @@ def _accepted_with_supplied(spark: SparkSession, folder: str) -> DataFrame:
 
 def _with_supplied(parsed: DataFrame) -> DataFrame:
     parsed = decode.accepted_operations(parsed)
-    return decode.supplied_features(parsed, ["partition", "offset", "timestamp", "id", "montant", "sign",
-                                             "accountNumber", "libelle", "date", "fraude"])
+    return decode.supplied_features(parsed, DECODED)
 
 
 def plain_projection(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,8 +271,9 @@ def reference_mode_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("partition", "offset", "id", "accountNumber", *S.FEATURE_COLS)
 
 
-def enriched_rows(spark: SparkSession, folder: str) -> DataFrame:
-    out = enrich_in_arrival_order(op_history(spark, folder), accepted(spark, folder, once=True))
+def enriched_rows(spark: SparkSession, folder: str, messages: DataFrame | None = None) -> DataFrame:
+    """The enriched document of every accepted message; ``messages`` are those, if they are decoded already."""
+    out = enrich_in_arrival_order(op_history(spark, folder), accepted(spark, folder, once=True) if messages is None else messages)
     return out.select("partition", "offset", "timestamp", "id", "montant", "sign", "accountNumber", "libelle",
                       "date", *S.FEATURE_COLS, "fraude")
 
@@ -462,8 +462,9 @@ def index_export(spark: SparkSession, folder: str, bulk_path: str | None = None)
 
     The actions are also written as bulk NDJSON files, to ``bulk_path`` or a fresh folder.
     """
-    plain = plain_projection(spark, folder)
-    enriched = enriched_rows(spark, folder).drop("timestamp")
+    supplied = materialize(_accepted_with_supplied(spark, folder))
+    plain = encode.plain_projection(supplied)
+    enriched = enriched_rows(spark, folder, supplied.drop(*S.FEATURE_COLS)).drop("timestamp")
     actions = encode.bulk_actions(plain, S.PLAIN_INDEX).unionByName(encode.bulk_actions(enriched, S.ENRICHED_INDEX))
     actions = written(actions, "actions")
     write_bulk_file(actions, bulk_path or f"{new_work_dir(spark, 'bulk')}/actions")

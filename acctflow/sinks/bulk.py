@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 
 def write_bulk_file(actions: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``action`` and ``body`` columns as bulk NDJSON text files under ``path``."""
-    actions.select(F.concat_ws("\n", "action", "body").alias("value")).write.mode(mode).text(path)
+    """Write ``action`` and ``body`` columns as bulk NDJSON text files under ``path``.
+
+    The files are compressed with gzip, which search stores take as the content encoding of a bulk request.
+    """
+    actions.select(F.concat_ws("\n", "action", "body").alias("value")).write.mode(mode).text(path, compression="gzip")
 
 
 def search_store_options(hosts: str, index: str, username: str | None = None, password: str | None = None,

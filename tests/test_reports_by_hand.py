@@ -1,7 +1,9 @@
 """Jobs compared with the same rules written in plain Python."""
 
 import datetime as dt
+import gzip
 import math
+import time
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -12,6 +14,8 @@ from acctflow.functions.running import running_sums
 from acctflow.operators.ledger import account_balances
 from acctflow.plans import ledger as ledger_jobs
 from acctflow.plans import operations as ops
+from acctflow.session import ensure_utc
+from acctflow.sinks.bulk import write_bulk_file
 
 DAY = dt.datetime(2026, 1, 5)
 
@@ -100,3 +104,21 @@ def test_jobs_write_their_tables_once(spark, folder, tmp_path):
         ops.validate_payloads(spark, folder, fail_fast=True)
     actions = ops.index_export(spark, folder, bulk_path=str(tmp_path / "bulk"))
     assert spark.read.text(str(tmp_path / "bulk")).count() == 2 * actions.count() > 0
+
+
+def test_bulk_files_are_compressed_and_hold_every_line(spark, tmp_path):
+    actions = spark.createDataFrame([('{"index":{"_id":"a"}}', '{"id":"a"}'), ('{"index":{}}', '{"id":null}')], "action string, body string")
+    write_bulk_file(actions, str(tmp_path / "bulk"))
+    files = [gzip.decompress(f.read_bytes()).decode() for f in (tmp_path / "bulk").glob("part-*.gz")]
+    assert sorted("".join(files).splitlines()) == sorted(line for row in actions.collect() for line in row)
+
+
+def test_shuffle_files_go_with_their_query(spark, tmp_path):
+    ensure_utc(spark)
+    files = lambda: spark._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().toString().count("shuffle_")
+    before = files()
+    spark.range(1000).repartition(3, "id").write.parquet(str(tmp_path / "rows"))
+    end = time.time() + 20
+    while files() > before and time.time() < end:
+        time.sleep(0.2)
+    assert files() <= before
