@@ -114,3 +114,9 @@ def test_intermediate_rows_are_read_by_column(spark):
     rows = materialize(spark.range(10).selectExpr("id", "repeat('x', 100) AS text"))
     assert "ReadSchema: struct<id:bigint>" in rows.select("id")._jdf.queryExecution().executedPlan().toString()
     assert sorted(r["id"] for r in rows.collect()) == list(range(10))
+
+
+def test_a_payload_is_read_as_json_once(spark):
+    topic = spark.createDataFrame([], S.TOPIC_SCHEMA)
+    plan = decode.parse_operation_messages(topic).select("reason", "id")._jdf.queryExecution().analyzed().toString()
+    assert plan.count("parse_json") == 1 and "json_object_keys" not in plan
