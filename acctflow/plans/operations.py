@@ -310,11 +310,12 @@ def quarantine_replay_job(spark: SparkSession, folder: str, out_dir: str | None
     row for each rejected message.
     """
     out = out_dir or new_work_dir(spark, "replay")
-    parsed = parsed_messages(spark, folder)
-    rejected = materialize(parsed.filter(F.col("reason").isNotNull())
-                           .select("topic", "partition", "offset", "timestamp", "key", F.col("value_text").cast("binary").alias("value")))
+    # Payloads are parsed once, for what is accepted and what is not.
+    parsed = parsed_messages(spark, folder).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value_text").cast("binary")))
+    parsed = materialize(decode.supplied_features(parsed, ["topic", "key", "value", "reason", *DECODED]))
+    rejected = parsed.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "timestamp", "key", "value")
     again = decode.parse_operation_messages(rejected, forgiving=True)
-    rows = [encode.plain_projection(_with_supplied(p), keep=("partition", "offset", "timestamp")) for p in (parsed, again)]
+    rows = [encode.plain_projection(p, keep=("partition", "offset", "timestamp")) for p in (decode.accepted_operations(parsed), _with_supplied(again))]
     written(latest_per_id(rows[0].unionByName(rows[1])).drop("timestamp"), "plain", out)
     written(decode.rejected_messages(again), "quarantine", out)
     recovered = F.col("reason").isNull()
