@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from acctflow import schemas as S
 from acctflow.operators import feature_store, history
 from acctflow.operators.feature_store import FeatureStore
+from acctflow.operators.features import MEASURES
 from acctflow.operators.history import resolved_lookup
 from acctflow.plans import operations as ops
 from acctflow.session import new_work_dir
@@ -225,3 +226,18 @@ def test_calls_stay_small_however_many_accounts_there_are(spark, monkeypatch):
                                            "accountNumber string, libelle string, date timestamp, fraude boolean")
     assert resolved_lookup(empty, messages).where("debitSumLast1h = 1").count() == 2000
     assert sizes.value > 150
+
+
+def test_a_sweep_holds_a_part_of_a_busy_account():
+    n, read = 100_000, []
+    numbers = {c: pa.array([0] * n, pa.int64()) for c in ("_block", "a2", "a3", *[m for m in MEASURES if m != "_m_dec"])}
+    rows = pa.RecordBatch.from_pydict(numbers | {
+        "accountNumber": pa.array(["A"] * n), "kind": pa.array([history.MESSAGE] * n, pa.int32()), "_m_dec": pa.array([Decimal(1)] * n, pa.decimal128(38, 10)),
+        "a1": pa.array(range(n)), "t": pa.array(range(n)), "at": pa.array(range(n)), "message": pa.array([{"offset": i} for i in range(n)])})
+    batches = (read.append(i) or rows.slice(i, 10_000) for i in range(0, n, 10_000))
+    swept = history._sweep((60, 10**6), MEASURES)(batches)
+    first = next(swept)
+    assert len(read) * 10_000 <= history.SWEEP_ROWS + 10_000
+    out = pa.Table.from_batches([first, *swept]).to_pandas()
+    offsets = out["message"].map(lambda m: m["offset"])
+    assert (out["_m_dec__h0"] == offsets.clip(upper=60)).all() and (out["_m_dec__h1"] == offsets).all()
