@@ -228,6 +228,20 @@ def test_calls_stay_small_however_many_accounts_there_are(spark, monkeypatch):
     assert sizes.value > 150
 
 
+@pytest.mark.parametrize("anchor", ["date", "clock"])
+def test_accounts_swept_in_small_parts_get_the_same_sums(spark, data_dir, monkeypatch, anchor):
+    folder = f"{data_dir}/sf0.001"
+    hist, msgs = ops.op_history(spark, folder), ops.accepted(spark, folder, once=True)
+    cols = ["partition", "offset", *S.FEATURE_COLS]
+    whole = ops.enrich_in_arrival_order(hist, msgs, anchor=anchor).select(*cols).toPandas()
+    monkeypatch.setattr(history, "SWEEP_ROWS", 7)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        assert compare_frames(ops.enrich_in_arrival_order(hist, msgs, anchor=anchor).select(*cols).toPandas(), whole) == []
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_a_sweep_holds_a_part_of_a_busy_account():
     n, read = 100_000, []
     numbers = {c: pa.array([0] * n, pa.int64()) for c in ("_block", "a2", "a3", *[m for m in MEASURES if m != "_m_dec"])}
