@@ -255,3 +255,13 @@ def test_a_sweep_holds_a_part_of_a_busy_account():
     out = pa.Table.from_batches([first, *swept]).to_pandas()
     offsets = out["message"].map(lambda m: m["offset"])
     assert (out["_m_dec__h0"] == offsets.clip(upper=60)).all() and (out["_m_dec__h1"] == offsets).all()
+
+
+def test_large_batches_are_written_by_several_tasks(spark):
+    store = FeatureStore(spark, new_work_dir(spark, "feature-store"))
+    rows = spark.range(600_000).selectExpr(
+        "concat('m', id) AS id", "1.0D AS montant", "'DEBIT' AS sign", "concat('A', id % 1000) AS accountNumber", "timestamp_seconds(id) AS date", "id AS seq")
+    store.add(0, history.store_from_history(rows))
+    for table in ("detail", "current"):
+        written = spark.read.parquet(f"{store.root}/{table}")
+        assert written.count() == 600_000 and len(written.inputFiles()) >= 3
